@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.quality import usable_condition
 from strata.schema import FEATURES, LABEL, LOG_FEATURES
+from strata.session import shared_root
 
 
 def feature_columns(features: Sequence[str] = FEATURES, log_features: Sequence[str] = LOG_FEATURES) -> list[Column]:
@@ -65,13 +66,18 @@ def global_position(df: DataFrame, order: Sequence[Column], partitions: int | No
     partitions), sorted within each partition, and numbered locally by
     ``monotonically_increasing_id``; a per-partition count gives each
     partition its offset. No window runs over all rows in one task, and the
-    offsets table has one row per partition.
+    offsets table has one row per partition. The numbered rows are
+    checkpointed once, so the counts and the positions come from the same
+    partitioning even if a task is retried.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranged = (
+        ranged.withColumn("_pid", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -42,3 +42,55 @@ def inject_late_events(spark: SparkSession, folder: str) -> DataFrame:
 def corrupt_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """All five defects in order, each drawing from the previous output."""
     return faults.corrupt(_silver(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB). ``h(tag)`` is the first eight hex digits of
+# md5('42:<tag>:<rid>') read as an unsigned integer.
+# ---------------------------------------------------------------------------
+def _h(tag_sql: str, rid: str = "rid") -> str:
+    return f"('0x' || substr(md5('42:' || {tag_sql} || ':' || {rid}), 1, 8))::BIGINT"
+
+
+SILVER_WITH_RID_SQL = "SELECT *, CAST(id AS VARCHAR) AS rid FROM txn_silver"
+
+INJECT_NULLS_SQL = f"""
+WITH s AS ({SILVER_WITH_RID_SQL})
+SELECT * FROM s
+UNION ALL
+SELECT * REPLACE (NULL::VARCHAR AS merchant, NULL::VARCHAR AS category, rid || '/n' AS rid)
+FROM s WHERE {_h("'null'")} < {int(0.2 * 2**32)}
+"""
+
+INJECT_SKEW_SQL = f"""
+WITH s AS ({SILVER_WITH_RID_SQL})
+SELECT * FROM s
+UNION ALL
+SELECT s.* REPLACE (s.rid || '/s' || k AS rid)
+FROM s, range(50) r(k) WHERE {_h("'skew'", "s.rid")} < {int(0.02 * 2**32)}
+"""
+
+INJECT_CONFLICTS_SQL = f"""
+WITH s AS ({SILVER_WITH_RID_SQL})
+SELECT * FROM s
+UNION ALL
+SELECT s.* REPLACE (s.amt * 50 AS amt, s.rid || '/c' || k AS rid)
+FROM s, range(10) r(k) WHERE {_h("'conflict'", "s.rid")} < {int(0.1 * 2**32)}
+"""
+
+INJECT_LATE_EVENTS_SQL = f"""
+WITH s AS ({SILVER_WITH_RID_SQL})
+SELECT * FROM s
+UNION ALL
+SELECT * REPLACE (event_ts - to_days((1 + {_h("'days'")} % 3)::INTEGER) AS event_ts, rid || '/l' AS rid)
+FROM s WHERE {_h("'late'")} < {int(0.1 * 2**32)}
+"""
+
+INJECT_DUPLICATES_SQL = f"""
+WITH s AS ({SILVER_WITH_RID_SQL}),
+     ranked AS (SELECT s.*, i, row_number() OVER (PARTITION BY i ORDER BY {_h("'dup' || i", "s.rid")}, s.rid) AS rn
+                FROM s, range(5) r(i))
+SELECT * FROM s
+UNION ALL
+SELECT * EXCLUDE (i, rn) REPLACE (rid || '/d' || i AS rid) FROM ranked WHERE rn <= 10000
+"""

@@ -197,3 +197,128 @@ def watermark_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Each states what the job of the same name returns.
+# ---------------------------------------------------------------------------
+BRONZE_WINNERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY trans_num
+    ORDER BY event_ts DESC NULLS LAST, amt ASC NULLS LAST, merchant ASC NULLS LAST,
+             category ASC NULLS LAST, is_fraud ASC NULLS LAST) AS rn
+  FROM txn_bronze
+  WHERE id IS NOT NULL AND merchant IS NOT NULL AND category IS NOT NULL AND trans_num IS NOT NULL
+) WHERE rn = 1
+"""
+
+FRAUD_METRICS_FROM_BRONZE_SQL = f"""
+WITH w AS ({BRONZE_WINNERS_SQL})
+SELECT merchant, category, count(*)::BIGINT AS total_txn_count, sum(is_fraud)::BIGINT AS fraud_txn_count,
+       sum(amt) AS total_amount, sum(CASE WHEN is_fraud = 1 THEN amt ELSE 0 END) AS fraud_amount
+FROM w GROUP BY merchant, category
+"""
+
+DAILY_FRAUD_BY_CATEGORY_SQL = f"""
+WITH w AS ({BRONZE_WINNERS_SQL})
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, category, count(*)::BIGINT AS txns,
+       sum(is_fraud)::BIGINT AS fraud_txns, sum(amt) AS amount,
+       sum(CASE WHEN is_fraud = 1 THEN amt ELSE 0 END) AS fraud_amount
+FROM w WHERE event_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+DUPLICATE_PROFILE_SQL = """
+SELECT copies, count(*)::BIGINT AS keys, (copies * count(*))::BIGINT AS rows
+FROM (SELECT trans_num, count(*)::BIGINT AS copies FROM txn_bronze WHERE trans_num IS NOT NULL GROUP BY trans_num)
+GROUP BY copies
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT floor((epoch_us(ingestion_ts) - epoch_us(event_ts)) / 86400000000.0)::BIGINT AS lag_days,
+       count(*)::BIGINT AS rows, count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS fraud_rows
+FROM txn_bronze GROUP BY 1
+"""
+
+HOT_MERCHANT_SHARE_SQL = """
+WITH g AS (SELECT merchant, count(*)::BIGINT AS rows FROM txn_bronze GROUP BY merchant)
+SELECT rank::INTEGER AS rank, merchant, rows, share FROM (
+  SELECT row_number() OVER (ORDER BY rows DESC, merchant ASC NULLS FIRST) AS rank, merchant, rows,
+         rows / (SELECT count(*) FROM txn_bronze)::DOUBLE AS share
+  FROM g) WHERE rank <= 10
+"""
+
+CARD_ACTIVITY_SUMMARY_SQL = """
+SELECT cc_num, count(*)::BIGINT AS txns, sum(is_fraud)::BIGINT AS fraud_txns, sum(amt) AS total_amount,
+       count(DISTINCT merchant)::BIGINT AS merchants, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+FROM txn_silver GROUP BY cc_num
+"""
+
+PENDING_LANDING_FILES_SQL = """
+SELECT l.source_file, l.modification_ts, l.size_bytes FROM landing_files l
+WHERE l.file_format = 'csv' AND l.size_bytes > 0 AND NOT EXISTS (
+  SELECT 1 FROM txn_bronze b WHERE b.source_file = l.source_file AND b.ingestion_ts = l.modification_ts)
+"""
+
+SILVER_BRONZE_RECONCILIATION_SQL = """
+WITH b AS (SELECT DISTINCT trans_num FROM txn_bronze
+           WHERE id IS NOT NULL AND merchant IS NOT NULL AND category IS NOT NULL AND trans_num IS NOT NULL),
+     s AS (SELECT DISTINCT trans_num FROM txn_silver WHERE trans_num IS NOT NULL)
+SELECT 'bronze_only' AS side, (SELECT count(*) FROM b WHERE trans_num NOT IN (SELECT trans_num FROM s))::BIGINT AS keys
+UNION ALL SELECT 'silver_only', (SELECT count(*) FROM s WHERE trans_num NOT IN (SELECT trans_num FROM b))::BIGINT
+UNION ALL SELECT 'both', (SELECT count(*) FROM b WHERE trans_num IN (SELECT trans_num FROM s))::BIGINT
+"""
+
+BRONZE_FILE_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM txn_bronze GROUP BY ALL)
+SELECT source_file, ingestion_ts, sum(n)::BIGINT AS rows, count(DISTINCT trans_num)::BIGINT AS keys,
+       sum(CASE WHEN id IS NULL OR merchant IS NULL OR category IS NULL OR trans_num IS NULL THEN n ELSE 0 END)::BIGINT
+         AS invalid_rows,
+       (sum(n) - count(*))::BIGINT AS repeated_rows, min(event_ts) AS min_event_ts, max(event_ts) AS max_event_ts
+FROM d GROUP BY source_file, ingestion_ts
+"""
+
+CONFLICTING_LATEST_VERSIONS_SQL = """
+WITH v AS (SELECT * FROM txn_bronze WHERE id IS NOT NULL AND merchant IS NOT NULL AND category IS NOT NULL
+             AND trans_num IS NOT NULL AND event_ts IS NOT NULL),
+     l AS (SELECT v.* FROM v JOIN (SELECT trans_num, max(event_ts) AS m FROM v GROUP BY trans_num) t
+             ON v.trans_num = t.trans_num AND v.event_ts = t.m)
+SELECT trans_num, max(event_ts) AS latest_event_ts,
+       (count(DISTINCT amt) + max(CASE WHEN amt IS NULL THEN 1 ELSE 0 END))::BIGINT AS versions,
+       min(CASE WHEN amt = amt AND amt::VARCHAR NOT LIKE '%nan%' THEN amt END) AS min_amt,
+       max(CASE WHEN amt = amt AND amt::VARCHAR NOT LIKE '%nan%' THEN amt END) AS max_amt
+FROM l GROUP BY trans_num
+HAVING count(DISTINCT amt) + max(CASE WHEN amt IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+READ_INCREMENT_SQL = """
+SELECT * FROM txn_bronze WHERE ingestion_ts > (
+  SELECT coalesce(max(last_ingestion_ts), TIMESTAMPTZ '1900-01-01 00:00:00+00')
+  FROM watermark_state WHERE pipeline_id = '1')
+"""
+
+PARSE_EVENT_TS_SQL = """
+WITH t AS (SELECT *, regexp_replace(trans_date_trans_time, '^\\s+|\\s+$', '', 'g') AS x FROM txn_bronze),
+     p AS (SELECT *, CASE WHEN regexp_full_match(x, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}')
+                          THEN timezone('UTC', try_strptime(replace(x, 'T', ' '), '%Y-%m-%d %H:%M:%S')) END AS parsed_ts
+           FROM t)
+SELECT id, trans_num, trans_date_trans_time, event_ts, parsed_ts, parsed_ts = event_ts AS agrees FROM p
+"""
+
+REQUIRE_NOT_NULL_QUARANTINE_SQL = """
+SELECT *, concat_ws(',', CASE WHEN id IS NULL THEN 'id' END, CASE WHEN merchant IS NULL THEN 'merchant' END,
+                    CASE WHEN category IS NULL THEN 'category' END, CASE WHEN trans_num IS NULL THEN 'trans_num' END)
+          AS missing
+FROM txn_bronze WHERE id IS NULL OR merchant IS NULL OR category IS NULL OR trans_num IS NULL
+"""
+
+SILVER_CORRECTIONS_REPORT_SQL = f"""
+WITH w AS ({BRONZE_WINNERS_SQL}),
+     s AS (SELECT trans_num, any_value(amt) AS amt, any_value(event_ts) AS event_ts FROM txn_silver
+           WHERE trans_num IS NOT NULL GROUP BY trans_num HAVING count(*) = 1)
+SELECT s.trans_num, s.amt AS silver_amt, w.amt AS bronze_amt, s.event_ts AS silver_event_ts,
+       w.event_ts AS bronze_event_ts, w.event_ts > s.event_ts AS newer
+FROM s JOIN w ON s.trans_num = w.trans_num
+WHERE s.amt IS DISTINCT FROM w.amt
+"""

@@ -181,3 +181,59 @@ def train_fraud_classifier_train_scaler(spark: SparkSession, folder: str) -> Dat
     rows only."""
     return train_classifier(spark, _silver(spark, folder), fit_on="train").history
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+USABLE_SILVER_SQL = """
+SELECT * FROM txn_silver
+WHERE is_fraud IS NOT NULL AND event_ts IS NOT NULL
+  AND amt IS NOT NULL AND NOT isnan(amt) AND lat IS NOT NULL AND NOT isnan(lat)
+  AND long IS NOT NULL AND NOT isnan(long) AND city_pop IS NOT NULL AND unix_time IS NOT NULL
+  AND merch_lat IS NOT NULL AND NOT isnan(merch_lat) AND merch_long IS NOT NULL AND NOT isnan(merch_long)
+  AND amt > 0 AND unix_time > 0 AND lat BETWEEN -90 AND 90 AND merch_lat BETWEEN -90 AND 90
+  AND long BETWEEN -180 AND 180 AND merch_long BETWEEN -180 AND 180
+"""
+
+FILTER_VALID_RANGES_SQL = USABLE_SILVER_SQL
+
+SELECT_FEATURES_SQL = f"""
+SELECT trans_num, event_ts,
+       [ln(1 + amt), lat, long, ln(1 + city_pop::DOUBLE), unix_time::DOUBLE, merch_lat, merch_long] AS features,
+       is_fraud AS label
+FROM ({USABLE_SILVER_SQL})
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH u AS ({USABLE_SILVER_SQL}),
+     p AS (SELECT id, trans_num, event_ts,
+                  row_number() OVER (ORDER BY event_ts, trans_num NULLS LAST, id NULLS LAST)::BIGINT AS position,
+                  count(*) OVER () AS n
+           FROM u)
+SELECT id, trans_num, event_ts, position, CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'validation' END AS split
+FROM p
+"""
+
+POSITIVE_CLASS_WEIGHT_SQL = f"""
+WITH p AS (SELECT is_fraud,
+                  row_number() OVER (ORDER BY event_ts, trans_num NULLS LAST, id NULLS LAST) AS position,
+                  count(*) OVER () AS n
+           FROM ({USABLE_SILVER_SQL})),
+     t AS (SELECT is_fraud FROM p WHERE position <= floor(0.8 * n))
+SELECT count(*)::BIGINT AS train_rows, count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS train_positives,
+       CASE WHEN count(*) FILTER (WHERE is_fraud = 1) > 0
+            THEN (count(*) - count(*) FILTER (WHERE is_fraud = 1))::DOUBLE / count(*) FILTER (WHERE is_fraud = 1) END
+         AS pos_weight
+FROM t
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH u AS (SELECT ln(1 + amt) AS amt, lat, long, ln(1 + city_pop::DOUBLE) AS city_pop, unix_time::DOUBLE AS unix_time,
+                  merch_lat, merch_long FROM ({USABLE_SILVER_SQL})),
+     s AS (UNPIVOT u ON amt, lat, long, city_pop, unix_time, merch_lat, merch_long INTO NAME feature VALUE x)
+SELECT (CASE feature WHEN 'amt' THEN 1 WHEN 'lat' THEN 2 WHEN 'long' THEN 3 WHEN 'city_pop' THEN 4
+        WHEN 'unix_time' THEN 5 WHEN 'merch_lat' THEN 6 ELSE 7 END)::INTEGER AS position,
+       feature, avg(x) AS mean, CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM s GROUP BY feature
+"""
