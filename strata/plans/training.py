@@ -237,3 +237,5 @@ SELECT (CASE feature WHEN 'amt' THEN 1 WHEN 'lat' THEN 2 WHEN 'long' THEN 3 WHEN
        feature, avg(x) AS mean, CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
 FROM s GROUP BY feature
 """
+
+EXPORT_SILVER_CSV_SQL = "SELECT * FROM txn_silver"
