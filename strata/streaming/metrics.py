@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,28 +93,38 @@ def _contribution(row, sign: int) -> dict:
     return d
 
 
-def _rows(pdf: pd.DataFrame):
-    ts = pdf["event_ts"]
-    for i in range(len(pdf)):
-        t = ts.iloc[i]
-        micros = None if pd.isna(t) else int(pd.Timestamp(t).value // 1000)
-        fraud = pdf["is_fraud"].iloc[i]
-        yield (
-            micros,
-            float(pdf["amt"].iloc[i]) if not bool(pdf["amt_null"].iloc[i]) else float("nan"),
-            bool(pdf["amt_null"].iloc[i]),
-            pdf["merchant"].iloc[i],
-            pdf["category"].iloc[i],
-            None if pd.isna(fraud) else int(fraud),
-        )
+_DELTA_COLUMNS = [f.split(" ")[0] for f in DELTA_SCHEMA.split(", ")]
+
+
+def _best_row(pdf: pd.DataFrame) -> tuple:
+    """The winning row of one key's new rows (a handful of rows: plain
+    Python over column lists is cheaper than pandas operations)."""
+    ts = pdf["event_ts"].tolist()
+    amt = pdf["amt"].tolist()
+    amt_null = pdf["amt_null"].tolist()
+    merchant = pdf["merchant"].tolist()
+    category = pdf["category"].tolist()
+    fraud = pdf["is_fraud"].tolist()
+    best, best_rank = None, None
+    for i in range(len(ts)):
+        t = ts[i]
+        micros = None if t is None or t is pd.NaT or (isinstance(t, float) and math.isnan(t)) else t.value // 1000
+        f = fraud[i]
+        f = None if f is None or (isinstance(f, float) and math.isnan(f)) else int(f)
+        row = (micros, float(amt[i]), bool(amt_null[i]), merchant[i], category[i], f)
+        rank = _rank(row)
+        if best is None or rank < best_rank:
+            best, best_rank = row, rank
+    return best
 
 
 def _update_winner(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     best = None
     for pdf in pdfs:
-        for row in _rows(pdf):
-            if best is None or _rank(row) < _rank(best):
-                best = row
+        if len(pdf):
+            cand = _best_row(pdf)
+            if best is None or _rank(cand) < _rank(best):
+                best = cand
     if best is None:
         return
     old = None
@@ -128,7 +139,7 @@ def _update_winner(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     deltas = [_contribution(best, 1)]
     if old is not None:
         deltas.append(_contribution(old, -1))
-    yield pd.DataFrame(deltas)
+    yield pd.DataFrame({c: [d[c] for d in deltas] for c in _DELTA_COLUMNS})
 
 
 def winner_deltas(stream: DataFrame, key: str = "trans_num") -> DataFrame:
