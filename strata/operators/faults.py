@@ -9,11 +9,11 @@ shuffle, so a chain of steps runs as one pipelined stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.exprs import draw_hash
-from strata.operators.sampling import drawn, sample_n
+from strata.operators.sampling import drawn
 from strata.schema import DEFAULT_SEED
 
 
@@ -36,15 +36,60 @@ def inject_duplicates(
 
     Round ``i`` takes the first rows by ``h('dup<i>')`` and ``rid``; a row may
     be taken in several rounds. Copies get ``rid + '/d<i>'``.
+
+    The cut of every round comes from one job: a top-``n`` of narrow
+    ``(hash, rid)`` pairs per round (bounded by ``n``, not by the data).
+    The copies are then selected in a single pass over the input; rows tied
+    with a cut in both hash and ``rid`` are taken only as often as needed.
     """
     df = with_rid(df, rid=rid)
-    marks = []
+    hashes = {i: draw_hash(f"dup{i}", rid, seed) for i in range(rounds)}
+    tops = [
+        df.select(F.lit(i).alias("_round"), hashes[i].alias("_h"), F.col(rid).alias("_rid"))
+        .orderBy("_h", "_rid")
+        .limit(n)
+        for i in range(rounds)
+    ]
+    top = tops[0]
+    for t in tops[1:]:
+        top = top.unionByName(t)
+    key = F.struct("_h", "_rid")
+    cut = F.max(key).over(Window.partitionBy("_round"))
+    stats = {
+        r["_round"]: r
+        for r in top.withColumn("_cut", cut)
+        .groupBy("_round")
+        .agg(
+            F.count(F.lit(1)).alias("taken"),
+            F.first("_cut").alias("cut"),
+            F.sum(F.when(key == F.col("_cut"), 1).otherwise(0)).alias("at_cut"),
+        )
+        .collect()
+    }
+    before, ties = [], []
     for i in range(rounds):
-        picked = sample_n(df, n, f"dup{i}", rid, seed).withColumn("_round", F.lit(i))
-        marks.append(picked)
-    copies = marks[0]
-    for m in marks[1:]:
-        copies = copies.unionByName(m)
+        st = stats.get(i)
+        if st is None:
+            continue
+        if st["taken"] < n:
+            before.append(F.when(F.lit(True), F.lit(i)))
+            continue
+        h_cut, rid_cut = st["cut"]["_h"], st["cut"]["_rid"]
+        below = (hashes[i] < h_cut) | ((hashes[i] == h_cut) & (F.col(rid) < rid_cut))
+        before.append(F.when(below, F.lit(i)))
+        ties.append((i, (hashes[i] == h_cut) & (F.col(rid) == rid_cut), st["at_cut"]))
+    rounds_taken = F.filter(F.array(*before), lambda x: x.isNotNull()) if before else F.array().cast("array<int>")
+    copies = df.withColumn("_round", F.explode(rounds_taken))
+    for i, at_cut, needed in ties:
+        # The tied group is one (hash, rid) value: a handful of rows.
+        tied = (
+            df.filter(at_cut)
+            .withColumn("_t", F.row_number().over(Window.partitionBy(rid).orderBy(*[F.col(c) for c in df.columns])))
+            .filter(F.col("_t") <= needed)
+            .drop("_t")
+            .withColumn("_round", F.lit(i))
+        )
+        copies = copies.unionByName(tied)
     copies = copies.withColumn(rid, F.concat(F.col(rid), F.lit("/d"), F.col("_round").cast("string"))).drop("_round")
     return df.unionByName(copies)
 

@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from strata.functions.exprs import sigmoid, softplus
 from strata.operators.features import feature_columns
 from strata.schema import FEATURES
+from strata.session import ship_library
 
 LAYERS = ("layer1", "layer2", "layer3")
 HIDDEN = (128, 64)
@@ -179,6 +180,7 @@ def score(df: DataFrame, model: FraudModel, logit: str = "logit", probability: s
     """Add the model's logit and probability (M5). Rows whose features are
     NULL, NaN or have no logarithm get NULL for both."""
     spark = df.sparkSession
+    ship_library(spark)
     payload = spark.sparkContext.broadcast(
         {"w": model.weights, "b": model.biases, "m": model.scaler_mean, "s": model.scaler_scale}
     )
@@ -220,45 +222,50 @@ class TrainConfig:
 
 
 def _adam_epoch_fn(state_bc, cfg: TrainConfig, pos_weight: float, epoch: int, n_features: int):
-    """mapInArrow body: run one epoch of Adam over this task's rows and emit
-    row-weighted parameters and moments as (index, value) pairs."""
+    """mapInArrow body for one epoch on one shard.
+
+    Held-out rows (``holdout`` true) are scored with the incoming weights,
+    which gives the previous epoch's validation loss in the same job; the
+    training rows then run Adam in a seeded order. Emits row-weighted
+    parameters and moments plus loss sums as (index, value) pairs.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         st = state_bc.value
         model: FraudModel = st["model"]
         params = model.flat().copy()
         m, v, t = st["m"].copy(), st["v"].copy(), st["t"]
-        xs, ys = [], []
+        xs, ys, hs = [], [], []
         for rb in batches:
             cols = rb.to_pydict()
             xs.append(np.column_stack([np.asarray(cols[f"f{i}"], float) for i in range(n_features)]))
             ys.append(np.asarray(cols["label"], float))
+            hs.append(np.asarray(cols["holdout"], bool))
         if not xs:
             return
-        x = np.concatenate(xs)
-        y = np.concatenate(ys)
+        x_all, y_all, held = np.concatenate(xs), np.concatenate(ys), np.concatenate(hs)
+        val_rows = int(held.sum())
+        val_loss = float(row_losses(model.logits(x_all[held]), y_all[held], pos_weight).sum()) if val_rows else 0.0
+        x, y = x_all[~held], y_all[~held]
         n = len(y)
-        if n == 0:
-            return
-        part = TaskContext.get().partitionId() if TaskContext.get() else 0
-        rng = np.random.default_rng([cfg.seed, epoch, part])
-        perm = rng.permutation(n)
-        x, y = x[perm], y[perm]
         loss_sum = 0.0
         steps = 0
-        for start in range(0, n, cfg.batch_size):
-            xb, yb = x[start:start + cfg.batch_size], y[start:start + cfg.batch_size]
-            cur = model.with_flat(params)
-            losses, g = _gradients(cur, xb, yb, pos_weight)
-            loss_sum += float(losses.sum())
-            t += 1
-            steps += 1
-            m = cfg.beta1 * m + (1 - cfg.beta1) * g
-            v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
-            mhat = m / (1 - cfg.beta1 ** t)
-            vhat = v / (1 - cfg.beta2 ** t)
-            params = params - cfg.lr * mhat / (np.sqrt(vhat) + cfg.eps)
-        vec = np.concatenate([params * n, m * n, v * n, [n, loss_sum, steps * n]])
+        if n:
+            part = TaskContext.get().partitionId() if TaskContext.get() else 0
+            perm = np.random.default_rng([cfg.seed, epoch, part]).permutation(n)
+            x, y = x[perm], y[perm]
+            for start in range(0, n, cfg.batch_size):
+                xb, yb = x[start:start + cfg.batch_size], y[start:start + cfg.batch_size]
+                losses, g = _gradients(model.with_flat(params), xb, yb, pos_weight)
+                loss_sum += float(losses.sum())
+                t += 1
+                steps += 1
+                m = cfg.beta1 * m + (1 - cfg.beta1) * g
+                v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
+                mhat = m / (1 - cfg.beta1 ** t)
+                vhat = v / (1 - cfg.beta2 ** t)
+                params = params - cfg.lr * mhat / (np.sqrt(vhat) + cfg.eps)
+        vec = np.concatenate([params * n, m * n, v * n, [n, loss_sum, steps * n, val_rows, val_loss]])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(vec), dtype=np.int32)), pa.array(vec)], names=["k", "v"]
         )
@@ -266,39 +273,51 @@ def _adam_epoch_fn(state_bc, cfg: TrainConfig, pos_weight: float, epoch: int, n_
     return run
 
 
-def shard_training_rows(train: DataFrame, cfg: TrainConfig, n_rows: int) -> DataFrame:
-    """Hash-shard the training rows into ``ceil(n / rows_per_shard)``
+def shard_rows(rows: DataFrame, cfg: TrainConfig, n_rows: int) -> DataFrame:
+    """Hash-shard training and held-out rows into ``ceil(n / rows_per_shard)``
     partitions and checkpoint them in the shared folder, so every epoch
     reads fixed shards without recomputing or reshuffling the input."""
     shards = max(1, math.ceil(n_rows / cfg.rows_per_shard))
-    keyed = train.withColumn("_shard", F.pmod(F.xxhash64(F.lit(cfg.seed), *train.columns), F.lit(shards)))
+    keyed = rows.withColumn("_shard", F.pmod(F.xxhash64(F.lit(cfg.seed), *rows.columns), F.lit(shards)))
     return keyed.repartition(shards, "_shard").drop("_shard").checkpoint(eager=True)
 
 
+@dataclass
+class EpochResult:
+    model: FraudModel
+    m: np.ndarray
+    v: np.ndarray
+    t: int
+    train_loss: float
+    incoming_val_loss: float | None
+
+
 def epoch_update(
     shards: DataFrame, model: FraudModel, m, v, t: int, cfg: TrainConfig, pos_weight: float, epoch: int
-):
-    """One epoch over all shards; returns the averaged model, moments, step
-    count and the row-mean training loss."""
+) -> EpochResult:
+    """One epoch over all shards: the averaged model and moments, the
+    row-mean training loss, and the validation loss of the incoming model."""
     spark = shards.sparkSession
     p = model.n_params
     state = spark.sparkContext.broadcast({"model": model, "m": m, "v": v, "t": t})
-    n_features = len(model.features)
-    fn = _adam_epoch_fn(state, cfg, pos_weight, epoch, n_features)
-    pairs = shards.mapInArrow(fn, "k int, v double")
-    sums = pairs.groupBy("k").agg(F.sum("v").alias("v")).collect()
+    fn = _adam_epoch_fn(state, cfg, pos_weight, epoch, len(model.features))
+    sums = shards.mapInArrow(fn, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
     state.unpersist()
-    vec = np.zeros(3 * p + 3)
+    vec = np.zeros(3 * p + 5)
     for r in sums:
         vec[r["k"]] = r["v"]
     rows = vec[3 * p]
     if rows <= 0:
         raise ValueError("no training rows")
-    params = vec[:p] / rows
-    m_new = vec[p:2 * p] / rows
-    v_new = vec[2 * p:3 * p] / rows
-    t_new = t + int(round(vec[3 * p + 2] / rows))
-    return model.with_flat(params), m_new, v_new, t_new, float(vec[3 * p + 1] / rows)
+    val_rows = vec[3 * p + 3]
+    return EpochResult(
+        model.with_flat(vec[:p] / rows),
+        vec[p:2 * p] / rows,
+        vec[2 * p:3 * p] / rows,
+        t + int(round(vec[3 * p + 2] / rows)),
+        float(vec[3 * p + 1] / rows),
+        float(vec[3 * p + 4] / val_rows) if val_rows else None,
+    )
 
 
 def mean_loss(df: DataFrame, model: FraudModel, pos_weight: float, label: str = "label") -> float | None:

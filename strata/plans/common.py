@@ -7,12 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import configure, scratch_dir
+from strata.session import configure, scratch_dir, ship_library
 from strata.sources.tables import Lake
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Jobs work in UTC: calendar days and file times are UTC."""
+    """Jobs work in UTC (calendar days and file times are UTC) and need the
+    package on the Python workers."""
+    ship_library(spark)
     return configure(spark)
 
 

@@ -149,18 +149,22 @@ def train_classifier(
     if not counts["train_positives"]:
         raise ValueError("no positive labels among the training rows; the class weight is undefined")
     pos_weight = float(counts["pos_weight"])
-    train = scaled.filter(F.col("split") == "train").drop("split")
-    val = scaled.filter(F.col("split") == "validation").drop("split")
-    shards = mlp.shard_training_rows(train, cfg, counts["train_rows"])
+    rows = scaled.select(*[f"f{i}" for i in range(len(FEATURES))], "label", (F.col("split") == "validation").alias("holdout"))
+    shards = mlp.shard_rows(rows, cfg, counts["train_rows"])
+    val = shards.filter("holdout")
     model = mlp.FraudModel.initial(len(FEATURES), cfg.seed, [m for _, m, _ in scaler], [s for _, _, s in scaler])
     m = np.zeros(model.n_params)
     v = np.zeros(model.n_params)
     t = 0
-    history = []
+    train_losses, val_losses = [], []
     for epoch in range(1, cfg.epochs + 1):
-        model, m, v, t, train_loss = mlp.epoch_update(shards, model, m, v, t, cfg, pos_weight, epoch)
-        val_loss = mlp.mean_loss(val, model, pos_weight)
-        history.append((epoch, train_loss, val_loss))
+        step = mlp.epoch_update(shards, model, m, v, t, cfg, pos_weight, epoch)
+        if epoch > 1:
+            val_losses.append(step.incoming_val_loss)
+        model, m, v, t = step.model, step.m, step.v, step.t
+        train_losses.append(step.train_loss)
+    val_losses.append(mlp.mean_loss(val, model, pos_weight))
+    history = [(e + 1, train_losses[e], val_losses[e]) for e in range(cfg.epochs)]
     root = out_root or scratch_dir(spark, "training")
     bundle = f"{root}/model"
     mlp.save_model(spark, model, bundle)

@@ -24,6 +24,7 @@ from strata.sources.files import (
     landing_schema,
     rename_columns,
 )
+from strata.session import ship_library
 from strata.streaming.sinks import read_batches, write_batch
 
 
@@ -81,6 +82,7 @@ def start_bronze_ingest(
     """Start the ingestion stream. ``available_now`` processes what has
     landed and stops (scheduled runs); otherwise it polls every
     ``processing_time``."""
+    ship_library(spark)
     stream = landing_stream(spark, landing_folder, schema, fmt, max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from strata.operators.quality import require_not_null
 from strata.schema import REQUIRED_COLUMNS
+from strata.session import ship_library
 from strata.streaming.sinks import latest_version, write_batch
 
 WINNER_STATE = "event_ts timestamp, amt double, amt_null boolean, merchant string, category string, is_fraud int"
@@ -190,6 +191,7 @@ def start_fraud_metrics(
     stream: DataFrame, accumulators: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the stream; each micro-batch rewrites the accumulator table."""
+    ship_library(stream.sparkSession)
 
     def commit(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
