@@ -72,7 +72,7 @@ def inject_duplicates(
         if st is None:
             continue
         if st["taken"] < n:
-            before.append(F.when(F.lit(True), F.lit(i)))
+            before.append(F.lit(i))
             continue
         h_cut, rid_cut = st["cut"]["_h"], st["cut"]["_rid"]
         below = (hashes[i] < h_cut) | ((hashes[i] == h_cut) & (F.col(rid) < rid_cut))

@@ -16,7 +16,7 @@ from strata.operators.metrics import fraud_metrics
 from strata.operators.quality import quarantine, require_not_null
 from strata.plans.common import load, prepare, staged_lake
 from strata.plans.watermarks import read_increment, read_mark
-from strata.schema import REQUIRED_COLUMNS
+from strata.schema import EPOCH_MARK, REQUIRED_COLUMNS
 
 
 def valid_bronze(bronze: DataFrame) -> DataFrame:
@@ -154,9 +154,10 @@ def watermark_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per refinement spec: stored mark, bronze high-water mark and the
     backlog of rows and files not yet refined.
 
-    The specs are configuration (a few rows); the backlog of all specs
-    reading one source is computed in a single pass over its lineage
-    columns with one conditional aggregate per spec.
+    The specs and marks are configuration and control rows (a few each);
+    the backlog of every spec reading bronze comes from one pass over the
+    two lineage columns, with one conditional aggregate per spec, and is
+    unfolded into one row per spec.
     """
     prepare(spark)
     config = load(spark, folder, "refine_config")
@@ -167,36 +168,31 @@ def watermark_lag_report(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("is_active") == 1, F.lit(False)).alias("active"),
         "source_table_name",
     ).collect()
-    marks = {r["pipeline_id"]: r["mark"] for r in state.groupBy("pipeline_id").agg(F.max("last_ingestion_ts").alias("mark")).collect()}
-    from strata.schema import EPOCH_MARK
-
-    rows_for = [s for s in specs if s["source_table_name"] == "txn_bronze"]
+    marks = {
+        r["pipeline_id"]: r["mark"]
+        for r in state.groupBy("pipeline_id").agg(F.max("last_ingestion_ts").alias("mark")).collect()
+    }
     aggs = [F.max("ingestion_ts").alias("bronze_max")]
-    for i, s in enumerate(rows_for):
-        mark = marks.get(s["pipeline_id"]) or EPOCH_MARK
-        after = F.col("ingestion_ts") > F.lit(mark)
-        aggs.append(F.count(F.when(after, 1)).alias(f"r{i}"))
-        aggs.append(F.countDistinct(F.when(after, F.col("source_file"))).alias(f"f{i}"))
-    totals = bronze.agg(*aggs)
-    parts = []
+    rows = []
     for i, s in enumerate(specs):
         mark = marks.get(s["pipeline_id"]) or EPOCH_MARK
-        base = [F.lit(s["pipeline_id"]).alias("pipeline_id"), F.lit(s["active"]).alias("active"), F.lit(mark).cast("timestamp").alias("mark")]
-        if s in rows_for:
-            j = rows_for.index(s)
-            part = totals.select(*base, "bronze_max", F.col(f"r{j}").cast("bigint").alias("pending_rows"), F.col(f"f{j}").cast("bigint").alias("pending_files"))
-        else:
-            part = totals.select(
-                *base,
-                F.lit(None).cast("timestamp").alias("bronze_max"),
-                F.lit(None).cast("bigint").alias("pending_rows"),
-                F.lit(None).cast("bigint").alias("pending_files"),
+        reads_bronze = s["source_table_name"] == "txn_bronze"
+        if reads_bronze:
+            after = F.col("ingestion_ts") > F.lit(mark)
+            aggs.append(F.count(F.when(after, 1)).alias(f"r{i}"))
+            aggs.append(F.countDistinct(F.when(after, F.col("source_file"))).alias(f"f{i}"))
+        rows.append(
+            F.struct(
+                F.lit(s["pipeline_id"]).alias("pipeline_id"),
+                F.lit(s["active"]).alias("active"),
+                F.lit(mark).cast("timestamp").alias("mark"),
+                (F.col("bronze_max") if reads_bronze else F.lit(None).cast("timestamp")).alias("bronze_max"),
+                (F.col(f"r{i}") if reads_bronze else F.lit(None)).cast("bigint").alias("pending_rows"),
+                (F.col(f"f{i}") if reads_bronze else F.lit(None)).cast("bigint").alias("pending_files"),
             )
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        )
+    totals = bronze.agg(*aggs)
+    return totals.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
 # ---------------------------------------------------------------------------
@@ -322,3 +318,18 @@ SELECT s.trans_num, s.amt AS silver_amt, w.amt AS bronze_amt, s.event_ts AS silv
 FROM s JOIN w ON s.trans_num = w.trans_num
 WHERE s.amt IS DISTINCT FROM w.amt
 """
+
+WATERMARK_LAG_REPORT_SQL = """
+WITH m AS (SELECT pipeline_id, max(last_ingestion_ts) AS mark FROM watermark_state GROUP BY pipeline_id),
+     c AS (SELECT CAST(c.pipeline_id AS VARCHAR) AS pipeline_id, coalesce(c.is_active = 1, false) AS active,
+                  coalesce(m.mark, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS mark, c.source_table_name
+           FROM refine_config c LEFT JOIN m ON m.pipeline_id = CAST(c.pipeline_id AS VARCHAR))
+SELECT c.pipeline_id, c.active, c.mark,
+       CASE WHEN c.source_table_name = 'txn_bronze' THEN (SELECT max(ingestion_ts) FROM txn_bronze) END AS bronze_max,
+       CASE WHEN c.source_table_name = 'txn_bronze'
+            THEN (SELECT count(*) FROM txn_bronze b WHERE b.ingestion_ts > c.mark) END::BIGINT AS pending_rows,
+       CASE WHEN c.source_table_name = 'txn_bronze'
+            THEN (SELECT count(DISTINCT source_file) FROM txn_bronze b WHERE b.ingestion_ts > c.mark) END::BIGINT
+         AS pending_files
+FROM c
+"""

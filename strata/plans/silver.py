@@ -27,12 +27,13 @@ from strata.operators.merge import upsert, upsert_newer
 from strata.operators.metrics import max_value
 from strata.operators.quality import require_not_null, with_audit_ts
 from strata.plans.configs import SUPPORTED_DEDUPE, SUPPORTED_SCD, active_configs, with_pipeline_id
-from strata.plans.watermarks import STATE_SCHEMA, advance, read_increment, read_mark
+from strata.plans.watermarks import STATE_SCHEMA, advance, read_increment, read_mark, read_mark_and_rows
 from strata.schema import INGESTION_TS, REQUIRED_COLUMNS, SILVER_TS
 from strata.session import scratch_dir, shared_root
 from strata.sources.tables import Lake
 
 DEFAULT_STATE_TABLE = "lake.control.watermarks"
+EPOCH_UTC = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def refine(
     the run to rows of one landing time (one landed batch).
     """
     state = _state(lake, state_table)
-    mark = read_mark(state, spec.pipeline_id)
+    mark, mark_rows = read_mark_and_rows(state, spec.pipeline_id)
     bronze = lake.read(spec.source)
     pending = read_increment(bronze, mark)
     if only_ingestion_ts is not None:
@@ -131,7 +132,7 @@ def refine(
     merged = upsert_newer(silver, batch, spec.keys, spec.event_ts) if newer_by else upsert(silver, batch, spec.keys)
     lake.replace(spec.target, merged)
     # The mark moves only after the data write succeeded.
-    lake.replace(state_table, advance(state, spec.pipeline_id, hi).coalesce(1))
+    lake.replace(state_table, advance(state, spec.pipeline_id, hi, has_row=mark_rows > 0).coalesce(1))
     return RefineResult(spec.pipeline_id, mark, hi, True)
 
 
@@ -156,46 +157,62 @@ def catch_up(
     spec: RefineSpec,
     state_table: str = DEFAULT_STATE_TABLE,
     required: Sequence[str] = REQUIRED_COLUMNS,
+    mark_every: int = 16,
 ) -> list[RefineResult]:
     """Refine each landed batch after the mark in landing order, one run per
     batch, each stamped with its landing time (unconditional upserts, so a
     later batch wins even with an older event).
 
+    Silver is written after every batch; the mark after every
+    ``mark_every`` batches and after the last. A stop in between resumes
+    from the mark and replays the following batches in order, which gives
+    the same table: replaying an ordered suffix of unconditional upserts
+    over their own result changes nothing.
+
     The winners of every pending batch are computed in one pass (a window
     partitioned by landing time and key) and staged in the shared folder,
-    partitioned by landing time. Each run then reads only its batch's
-    partition and needs exactly two writes: the new silver version, and
-    after it the advanced mark. A stop between batches resumes from the
-    mark (staged winners are recomputed on restart).
+    partitioned by landing time, so each run reads only its batch's
+    partition. Staged winners are recomputed on restart.
     """
     state = _state(lake, state_table)
     mark = read_mark(state, spec.pipeline_id)
     bronze = lake.read(spec.source)
-    pending = require_not_null(read_increment(bronze, mark), list(dict.fromkeys([*required, *spec.keys])))
-    staged_path = f"{scratch_dir(spark, 'catch_up')}/winners"
-    staged = latest_per_key(pending.withColumn("_batch", F.col(INGESTION_TS)), ["_batch", *spec.keys], spec.event_ts)
-    staged.withColumn(SILVER_TS, F.col("_batch")).write.partitionBy("_batch").parquet(staged_path)
     times = [
-        r[0]
+        _utc(r[0])
         for r in read_increment(bronze, mark).select(INGESTION_TS).distinct().orderBy(INGESTION_TS).collect()
     ]
-    staged = spark.read.parquet(staged_path)
+    if not times:
+        return []
+    pending = require_not_null(read_increment(bronze, mark), list(dict.fromkeys([*required, *spec.keys])))
+    staged_path = f"{scratch_dir(spark, 'catch_up')}/winners"
+    # Batches are keyed by their landing time in microseconds.
+    keyed = pending.withColumn("_batch", F.unix_micros(INGESTION_TS))
+    staged = latest_per_key(keyed, ["_batch", *spec.keys], spec.event_ts)
+    staged.withColumn(SILVER_TS, F.col(INGESTION_TS)).write.partitionBy("_batch").parquet(staged_path)
+    staged = spark.read.schema(staged.withColumn(SILVER_TS, F.col(INGESTION_TS)).schema).parquet(staged_path)
     # The control table is a few rows; its next version is built from the
     # previous one without re-reading it after every batch.
-    state_rows = [(r["pipeline_id"], r["last_ingestion_ts"]) for r in state.collect()]
+    state_rows = [(r["pipeline_id"], _utc(r["last_ingestion_ts"])) for r in state.collect()]
     results = []
     for b in times:
-        batch = staged.filter(F.col("_batch") == F.lit(b)).drop("_batch")
+        micros = (b - EPOCH_UTC) // dt.timedelta(microseconds=1)
+        batch = staged.filter(F.col("_batch") == F.lit(micros)).drop("_batch")
         if not lake.exists(spec.target):
             lake.ensure(spec.target, batch.schema)
         lake.replace(spec.target, upsert(lake.read(spec.target), batch, spec.keys))
         state_rows = _advanced_rows(state_rows, spec.pipeline_id, b)
-        lake.replace(state_table, spark.createDataFrame(state_rows, STATE_SCHEMA).coalesce(1))
         results.append(RefineResult(spec.pipeline_id, mark, b, True))
         mark = b
+        if len(results) % mark_every == 0 or len(results) == len(times):
+            lake.replace(state_table, spark.createDataFrame(state_rows, STATE_SCHEMA).coalesce(1))
     return results
 
 
+def _utc(t: dt.datetime | None) -> dt.datetime | None:
+    """Collected timestamps are naive UTC (the jobs' session time zone)."""
+    return t.replace(tzinfo=dt.timezone.utc) if t is not None and t.tzinfo is None else t
+
+
 def _advanced_rows(rows, pipeline_id: str, hi: dt.datetime):
     """Python twin of :func:`advance` for a collected control table."""
     out, seen = [], False

@@ -115,3 +115,18 @@ def test_mark_never_moves_back_and_seed_is_idempotent(spark):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
     assert {r[0]: r[1] for r in once.collect() if r[0] == "4"} == {"4": landed(9).replace(tzinfo=None)}
     assert once.filter("pipeline_id = '3'").count() == 0
+
+
+def test_catch_up_runs_each_batch_in_landing_order(spark, lake):
+    from strata.plans.silver import catch_up
+
+    lake.replace(BRONZE, batch(spark, 1, [("a", 5, 10.0), ("b", 5, 20.0)]))
+    lake.append(BRONZE, batch(spark, 2, [("a", 2, 12.0)]))
+    lake.append(BRONZE, batch(spark, 3, [("b", 1, 5.0), ("c", 1, 7.0, None)]))
+    results = catch_up(spark, lake, SPEC, STATE, mark_every=2)
+    assert [r.hi for r in results] == [landed(1), landed(2), landed(3)]
+    out = {r["trans_num"]: (r["amt"], r["silver_ingestion_ts"]) for r in lake.read(SILVER).collect()}
+    # A later batch wins even with an older event; each row carries its batch time.
+    assert out == {"a": (12.0, landed(2).replace(tzinfo=None)), "b": (5.0, landed(3).replace(tzinfo=None))}
+    assert read_mark(lake.read(STATE), "1") == landed(3)
+    assert catch_up(spark, lake, SPEC, STATE) == []

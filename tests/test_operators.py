@@ -248,3 +248,16 @@ def test_model_bundle_round_trip(spark, workdir):
     assert back.features == model.features
     assert np.array_equal(back.flat(), model.flat())
     assert np.array_equal(back.scaler_mean, model.scaler_mean)
+
+
+def test_duplicate_rounds_take_exactly_n_when_ids_repeat_at_the_cut(spark):
+    from strata.operators.faults import inject_duplicates
+
+    # Ids repeat three times, so a cut can fall inside a group of equal keys.
+    df = spark.createDataFrame([(i % 40, f"t{i}", ts(1), float(i), "m", "c", 0) for i in range(120)], SCHEMA)
+    for n in (7, 50, 119):
+        out = inject_duplicates(df, n=n, rounds=3)
+        per_round = {r["r"]: r["c"] for r in out.filter(F.col("rid").contains("/d")).groupBy(
+            F.substring_index("rid", "/d", -1).alias("r")).count().withColumnRenamed("count", "c").collect()}
+        assert per_round == {"0": n, "1": n, "2": n}
+    assert inject_duplicates(df, n=500, rounds=2).count() == 120 * 3

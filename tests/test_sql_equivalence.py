@@ -23,6 +23,7 @@ CASES = [
     (reports.parse_event_ts, reports.PARSE_EVENT_TS_SQL),
     (reports.require_not_null_quarantine, reports.REQUIRE_NOT_NULL_QUARANTINE_SQL),
     (reports.silver_corrections_report, reports.SILVER_CORRECTIONS_REPORT_SQL),
+    (reports.watermark_lag_report, reports.WATERMARK_LAG_REPORT_SQL),
     (training.filter_valid_ranges, training.FILTER_VALID_RANGES_SQL),
     (training.select_features, training.SELECT_FEATURES_SQL),
     (training.chronological_split, training.CHRONOLOGICAL_SPLIT_SQL),
@@ -43,3 +44,12 @@ CASES = [
 def test_job_matches_sql(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_catch_up_matches_sql_on_ranking_columns(spark, data_root):
+    """Fully tied copies may supply any one whole row, so only the key, the
+    ranking columns and the lineage are compared."""
+    folder = os.path.join(data_root, "sf0.001")
+    cols = ["trans_num", "event_ts", "amt", "merchant", "category", "is_fraud", "ingestion_ts", "silver_ingestion_ts"]
+    df = refinement.silver_catch_up_by_batch(spark, folder)
+    assert_same(df, duck(folder), refinement.SILVER_CATCH_UP_BY_BATCH_SQL, columns=cols)
