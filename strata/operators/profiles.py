@@ -52,15 +52,21 @@ def conflicting_latest_versions(valid: DataFrame, key: str = "trans_num") -> Dat
     """Keys whose rows at the latest event time disagree on the amount.
 
     ``versions`` counts distinct amounts, NaN equal to NaN and NULL a value
-    of its own; min and max skip NULL and NaN.
+    of its own; min and max skip NULL and NaN. Rows are first collapsed to
+    distinct (key, time, amount) combinations with map-side aggregation, so
+    a key with a burst of identical copies costs one row per map task.
     """
-    timed = valid.filter(F.col("event_ts").isNotNull())
+    combos = (
+        valid.filter(F.col("event_ts").isNotNull())
+        .groupBy(key, "event_ts", "amt")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     w = Window.partitionBy(key).orderBy(F.col("event_ts").desc())
-    latest = timed.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1)
+    latest = combos.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1)
     clean_amt = F.when(~F.isnan("amt"), F.col("amt"))
     out = latest.groupBy(key).agg(
         F.max("event_ts").alias("latest_event_ts"),
-        (F.countDistinct("amt") + F.max(F.col("amt").isNull().cast("int"))).alias("versions"),
+        F.count(F.lit(1)).alias("versions"),
         F.min(clean_amt).alias("min_amt"),
         F.max(clean_amt).alias("max_amt"),
     )
