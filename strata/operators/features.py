@@ -117,3 +117,17 @@ def positive_class_weight(train: DataFrame, label: str = LABEL) -> DataFrame:
     ).withColumn(
         "pos_weight", F.when(F.col("train_positives") > 0, F.col("pos_weight"))
     )
+
+
+def log_transform(df: DataFrame, cols: Sequence[str] = LOG_FEATURES) -> DataFrame:
+    """Replace each column by ``ln(1 + x)`` (M1); NULL where undefined."""
+    return df.withColumns({c: F.when(F.col(c) > -1, F.log1p(F.col(c).cast("double"))) for c in cols})
+
+
+def order_by_time(df: DataFrame, event_ts: str = "event_ts", tie_break: Sequence[str] = ("trans_num", "id")) -> DataFrame:
+    """Ascending event order, missing times last, with a tie-break (O1).
+
+    A global sort (range-partitioned by Spark); use :func:`global_position`
+    when positions are needed rather than an ordered output.
+    """
+    return df.orderBy(*split_order(event_ts, tie_break))

@@ -47,3 +47,8 @@ def max_value(df: DataFrame, col: str):
     """The greatest value of ``col`` as a Python value (one small job)."""
     return df.agg(F.max(col)).first()[0]
 
+
+
+def is_empty(df: DataFrame) -> bool:
+    """Whether a plan yields no rows; Spark stops at the first row (O2)."""
+    return df.isEmpty()

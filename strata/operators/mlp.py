@@ -139,9 +139,12 @@ def row_losses(z: np.ndarray, y: np.ndarray, pos_weight: float) -> np.ndarray:
     return pos_weight * y * np_softplus(-z) + (1.0 - y) * np_softplus(z)
 
 
-def weighted_log_loss(logit: str = "logit", label: str = "is_fraud", pos_weight: float | str = 1.0):
+def weighted_log_loss(logit: str = "logit", label: str = "is_fraud", pos_weight: float | str | None = 1.0):
     """Column expression of the class-weighted row loss (M6)."""
-    w = F.col(pos_weight) if isinstance(pos_weight, str) else F.lit(float(pos_weight))
+    if pos_weight is None:
+        w = F.lit(None).cast("double")
+    else:
+        w = F.col(pos_weight) if isinstance(pos_weight, str) else F.lit(float(pos_weight))
     y = F.col(label).cast("double")
     return w * y * softplus(-F.col(logit)) + (F.lit(1.0) - y) * softplus(logit)
 

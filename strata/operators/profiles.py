@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.exprs import all_present, parse_event_text
-from strata.operators.metrics import FRAUD_METRICS, aggregate_metrics
+from strata.operators.metrics import aggregate_metrics
 from strata.schema import REQUIRED_COLUMNS
 
 _DAY_US = 86_400_000_000
@@ -218,7 +218,6 @@ def corrections(winners: DataFrame, silver: DataFrame, key: str = "trans_num") -
 
 
 __all__ = [
-    "FRAUD_METRICS",
     "amount_quantiles",
     "approx_distinct",
     "card_activity",

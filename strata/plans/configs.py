@@ -14,12 +14,51 @@ SUPPORTED_DEDUPE = ("latest_event_ts",)
 SUPPORTED_SCD = ("scd_type_1",)
 WRITE_MODES = ("append", "overwrite")
 
+# Typed layouts of the three configuration tables.
+INGEST_CONFIG_DDL = (
+    "table_name string, source_format string, source_path string, target_catalog string, "
+    "target_schema string, target_table string, write_mode string, is_active int"
+)
+REFINE_CONFIG_DDL = (
+    "pipeline_id int, source_table_name string, source_catalog string, source_schema string, "
+    "target_catalog string, target_schema string, target_table_name string, business_key string, "
+    "dedupe_strategy string, event_ts_column string, scd_type string, is_active int"
+)
+METRIC_CONFIG_DDL = (
+    "pipeline_id int, source_table_name string, source_catalog string, source_schema string, "
+    "target_catalog string, target_schema string, target_table_name string, group_by_columns string, "
+    "metrics string, is_active int"
+)
+CONFIG_DDL = {"bronze": INGEST_CONFIG_DDL, "silver": REFINE_CONFIG_DDL, "gold": METRIC_CONFIG_DDL}
+
 _PARSED_SCHEMA = (
     "pipeline_id int, target_table_name string, is_active int, parse_ok boolean, "
     "group_by array<string>, metrics array<struct<metric:string, expression:string>>"
 )
 
 
+def register_config(spark, lake, layer: str, specs: list[dict], name: str, mode: str = "append"):
+    """Store pipeline definitions of one layer as typed rows (S9).
+
+    ``specs`` are dicts with the layer's columns; gold specs may give
+    ``group_by_columns`` as a list and ``metrics`` as an ordered dict, which
+    are stored as their literal text. ``mode`` is 'append' or 'overwrite'.
+    """
+    ddl = CONFIG_DDL[layer]
+    names = [c.split(" ")[0] for c in ddl.split(", ")]
+    rows = []
+    for spec in specs:
+        row = dict(spec)
+        if layer == "gold":
+            for key in ("group_by_columns", "metrics"):
+                if not isinstance(row.get(key), str):
+                    row[key] = repr(row[key] if key == "metrics" else list(row[key]))
+        rows.append(tuple(row.get(n) for n in names))
+    df = spark.createDataFrame(rows, ddl)
+    lake.write(name, df, mode)
+    return lake.read(name)
+
+
 def is_active(col: str = "is_active"):
     """Active only when the flag is exactly 1; NULL is inactive (P1, Q1)."""
     return F.coalesce(F.col(col) == 1, F.lit(False))

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.exprs import softplus
 from strata.operators import features as feat
 from strata.operators import mlp
 from strata.operators.quality import filter_valid_ranges as keep_valid_ranges
@@ -84,13 +83,11 @@ def fraud_model_validation_loss(spark: SparkSession, folder: str) -> DataFrame:
     split = split_rows(silver)
     weight = feat.positive_class_weight(split.filter(F.col("split") == "train"), "label").first()["pos_weight"]
     scored = mlp.score(split.select("split", "label", *FEATURES), model, probability=None)
-    w = F.lit(weight).cast("double")
-    loss = w * F.col("label") * softplus(-F.col("logit")) + (1 - F.col("label")) * softplus("logit")
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("label").cast("bigint").alias("positives"),
-        F.first(w).alias("pos_weight"),
-        F.avg(loss).alias("loss"),
+        F.first(F.lit(weight).cast("double")).alias("pos_weight"),
+        F.avg(mlp.weighted_log_loss("logit", "label", weight)).alias("loss"),
     )
 
 

@@ -171,6 +171,58 @@ class Lake:
             self.spark.sql(f"DROP TABLE {self.ident(name)}")
             self.attach(name, loc)
 
+    # -- key-hash buckets ---------------------------------------------------
+    BUCKET = "_bucket"
+
+    @staticmethod
+    def bucket_of(keys, buckets: int):
+        """The bucket of a row: a hash of its key columns modulo ``buckets``."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+    def create_bucketed(self, name: str | TableName, df: DataFrame, keys, buckets: int) -> None:
+        """Write ``df`` as a table partitioned by key-hash bucket, so later
+        merges rewrite only the buckets a batch touches."""
+        self._create_database(name)
+        loc = self.new_location(name)
+        (
+            df.withColumn(self.BUCKET, self.bucket_of(keys, buckets))
+            .write.mode("errorifexists")
+            .partitionBy(self.BUCKET)
+            .option("path", loc)
+            .saveAsTable(self.ident(name))
+        )
+
+    def merge_buckets(self, name: str | TableName, batch: DataFrame, keys, buckets: int, merge) -> int:
+        """Merge ``batch`` into a bucketed table, rewriting only the touched
+        buckets: ``merge(stored_rows, batch)`` gives the new rows of those
+        buckets, which replace them by dynamic partition overwrite. Returns
+        the number of buckets rewritten.
+
+        Buckets are replaced one by one at commit, so a failure can leave
+        some replaced; the merges used here are idempotent, so running the
+        same batch again repairs the table.
+        """
+        keyed = batch.withColumn(self.BUCKET, self.bucket_of(keys, buckets))
+        touched = [r[0] for r in keyed.select(self.BUCKET).distinct().collect()]
+        if not touched:
+            return 0
+        self.widen(name, batch.schema)
+        stored = self.read(name).filter(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
+        merged = merge(stored, batch).withColumn(self.BUCKET, self.bucket_of(keys, buckets))
+        # Cut the lineage from the files about to be replaced.
+        merged = merged.checkpoint(eager=True)
+        target = self.schema(name)
+        # insertInto takes the overwrite mode from the session; scope it.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            self.align(merged, target).write.insertInto(self.ident(name), overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
+        self.spark.catalog.refreshTable(self.ident(name))
+        return len(touched)
+
     def write(self, name: str | TableName, df: DataFrame, mode: str) -> None:
         """Write with a configured save mode (S4)."""
         if mode == "append":

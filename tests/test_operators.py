@@ -261,3 +261,33 @@ def test_duplicate_rounds_take_exactly_n_when_ids_repeat_at_the_cut(spark):
             F.substring_index("rid", "/d", -1).alias("r")).count().withColumnRenamed("count", "c").collect()}
         assert per_round == {"0": n, "1": n, "2": n}
     assert inject_duplicates(df, n=500, rounds=2).count() == 120 * 3
+
+
+def test_log_transform_order_and_emptiness(spark):
+    from strata.operators.features import log_transform, order_by_time
+    from strata.operators.metrics import is_empty
+
+    df = spark.createDataFrame([(1, "b", ts(2), 0, 0.0, 1.0, 1.0, 0, 1, 1.0, 1.0),
+                                (2, "a", ts(2), 0, -2.0, 1.0, 1.0, 9, 1, 1.0, 1.0),
+                                (3, "c", None, 0, 1.0, 1.0, 1.0, 9, 1, 1.0, 1.0)], FEATURE_SCHEMA)
+    logged = {r["id"]: (r["amt"], r["city_pop"]) for r in log_transform(df).collect()}
+    assert logged[1] == (0.0, 0.0) and logged[2][0] is None and logged[2][1] == pytest.approx(math.log(10))
+    assert [r["id"] for r in order_by_time(df).collect()] == [2, 1, 3]
+    assert not is_empty(df) and is_empty(df.filter("id > 5"))
+
+
+def test_register_config_round_trips_gold_specs(spark, workdir):
+    import uuid
+
+    from strata.plans.configs import parse_spec_text, register_config
+    from strata.sources.tables import Lake
+
+    lake = Lake(spark, workdir, namespace=f"c{uuid.uuid4().hex[:8]}")
+    spec = {
+        "pipeline_id": 1, "source_table_name": "s", "target_table_name": "g", "is_active": 1,
+        "group_by_columns": ["merchant", "category"],
+        "metrics": {"n": "count(*)", "travel": "sum(case when category = 'travel' then amt else 0 end)"},
+    }
+    out = register_config(spark, lake, "gold", [spec], "lake.config.gold", mode="overwrite").first()
+    groups, metrics = parse_spec_text(out["group_by_columns"], out["metrics"])
+    assert groups == ["merchant", "category"] and metrics == list(spec["metrics"].items())
