@@ -29,7 +29,7 @@ from strata.streaming.sinks import read_batches, write_batch
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, schema: StructType, fmt: str = "csv", max_files_per_trigger: int = 64
+    spark: SparkSession, folder: str, schema: StructType, fmt: str = "csv", max_files_per_trigger: int = 256
 ) -> DataFrame:
     """New files of a landing folder as a stream, with their file metadata."""
     reader = (
@@ -75,7 +75,7 @@ def start_bronze_ingest(
     sink: str,
     checkpoint: str,
     fmt: str = "csv",
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int = 256,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:

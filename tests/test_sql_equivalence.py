@@ -53,3 +53,30 @@ def test_catch_up_matches_sql_on_ranking_columns(spark, data_root):
     cols = ["trans_num", "event_ts", "amt", "merchant", "category", "is_fraud", "ingestion_ts", "silver_ingestion_ts"]
     df = refinement.silver_catch_up_by_batch(spark, folder)
     assert_same(df, duck(folder), refinement.SILVER_CATCH_UP_BY_BATCH_SQL, columns=cols)
+
+
+# Fully tied copies may supply any one whole row: compare the key and the
+# ranking columns only.
+RANKED = ["trans_num", "event_ts", "amt", "merchant", "category", "is_fraud"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (refinement.silver_refine_increment, refinement.SILVER_REFINE_INCREMENT_RANKED_SQL),
+        (refinement.silver_refine_newer_by, refinement.SILVER_REFINE_NEWER_BY_RANKED_SQL),
+    ],
+    ids=["increment", "newer_by"],
+)
+def test_refinement_matches_sql_on_ranking_columns(spark, data_root, scale, job, sql):
+    folder = os.path.join(data_root, scale)
+    df = job(spark, folder)
+    assert df.select("silver_ingestion_ts").distinct().count() >= 1
+    assert_same(df.select(*RANKED), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_silver_csv_round_trips(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    assert_same(training.export_silver_csv(spark, folder), duck(folder), training.EXPORT_SILVER_CSV_SQL)
