@@ -56,7 +56,7 @@ def sample_n(df: DataFrame, n: int, tag: str, rid: str = "rid", seed: int = 42)
     # The tied group is one (hash, rid) value: a handful of rows.
     tied = (
         keyed.filter(at_cut)
-        .withColumn("_t", F.row_number().over(Window.partitionBy("_h", rid).orderBy(F.monotonically_increasing_id())))
+        .withColumn("_t", F.row_number().over(Window.partitionBy("_h", rid).orderBy(*[F.col(c) for c in df.columns])))
         .filter(F.col("_t") <= tied_needed)
         .drop("_t")
     )
