@@ -107,6 +107,10 @@ def refine(
     ``newer_by`` turns on the event-time guard: a batch row replaces a stored
     row only when it ranks before it (Q4). ``only_ingestion_ts`` restricts
     the run to rows of one landing time (one landed batch).
+
+    A target laid out in key-hash buckets (``Lake.create_bucketed``) has only
+    the touched buckets rewritten; any other target is written as a new
+    version and repointed (atomic).
     """
     state = _state(lake, state_table)
     mark, mark_rows = read_mark_and_rows(state, spec.pipeline_id)
@@ -128,9 +132,18 @@ def refine(
     batch = winners(increment, spec.keys, spec.event_ts, required, audit).checkpoint(eager=True)
     if not lake.exists(spec.target):
         lake.ensure(spec.target, batch.schema)
-    silver = lake.read(spec.target)
-    merged = upsert_newer(silver, batch, spec.keys, spec.event_ts) if newer_by else upsert(silver, batch, spec.keys)
-    lake.replace(spec.target, merged)
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        if newer_by:
+            return upsert_newer(stored, incoming, spec.keys, spec.event_ts)
+        return upsert(stored, incoming, spec.keys)
+
+    bucketed = lake.bucket_spec(spec.target)
+    if bucketed and list(bucketed[1]) == list(spec.keys):
+        # Only the buckets holding the batch's keys are rewritten.
+        lake.merge_buckets(spec.target, batch, spec.keys, bucketed[0], merge)
+    else:
+        lake.replace(spec.target, merge(lake.read(spec.target), batch))
     # The mark moves only after the data write succeeded.
     lake.replace(state_table, advance(state, spec.pipeline_id, hi, has_row=mark_rows > 0).coalesce(1))
     return RefineResult(spec.pipeline_id, mark, hi, True)

@@ -191,6 +191,17 @@ class Lake:
             .option("path", loc)
             .saveAsTable(self.ident(name))
         )
+        self.spark.sql(
+            f"ALTER TABLE {self.ident(name)} SET TBLPROPERTIES "
+            f"('strata.buckets' = '{buckets}', 'strata.bucket_keys' = '{','.join(keys)}')"
+        )
+
+    def bucket_spec(self, name: str | TableName) -> tuple[int, list[str]] | None:
+        """(bucket count, key columns) of a bucketed table, else None."""
+        if self.BUCKET not in self.schema(name).fieldNames():
+            return None
+        props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(name)}").collect()}
+        return int(props["strata.buckets"]), props["strata.bucket_keys"].split(",")
 
     def merge_buckets(self, name: str | TableName, batch: DataFrame, keys, buckets: int, merge) -> int:
         """Merge ``batch`` into a bucketed table, rewriting only the touched

@@ -130,3 +130,26 @@ def test_catch_up_runs_each_batch_in_landing_order(spark, lake):
     assert out == {"a": (12.0, landed(2).replace(tzinfo=None)), "b": (5.0, landed(3).replace(tzinfo=None))}
     assert read_mark(lake.read(STATE), "1") == landed(3)
     assert catch_up(spark, lake, SPEC, STATE) == []
+
+
+def test_bucketed_silver_refines_like_the_plain_table(spark, lake, workdir):
+    t = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    first = batch(spark, 1, [("a", 5, 10.0), ("b", 5, 20.0), ("c", 5, 30.0), ("d", 5, 1.0)])
+    lake.replace(BRONZE, first)
+    refine(spark, lake, SPEC, STATE, audit_ts=t)
+    plain = Lake(spark, workdir + "/plain", namespace=lake.namespace + "p")
+    plain.replace(BRONZE, lake.read(BRONZE))
+    plain.replace(SILVER, lake.read(SILVER))
+    plain.replace(STATE, lake.read(STATE))
+    bucketed = "lake.silver.txn_b"
+    lake.create_bucketed(bucketed, lake.read(SILVER), ["trans_num"], 3)
+    spec_b = RefineSpec("1", BRONZE, bucketed, ("trans_num",), "event_ts")
+    more = batch(spark, 2, [("a", 2, 12.0), ("e", 6, 40.0)])
+    lake.append(BRONZE, more)
+    plain.append(BRONZE, more)
+    refine(spark, lake, spec_b, STATE, audit_ts=t)
+    refine(spark, plain, SPEC, STATE, audit_ts=t)
+    got = sorted((r["trans_num"], r["amt"]) for r in lake.read(bucketed).collect())
+    want = sorted((r["trans_num"], r["amt"]) for r in plain.read(SILVER).collect())
+    assert got == want == [("a", 12.0), ("b", 20.0), ("c", 30.0), ("d", 1.0), ("e", 40.0)]
+    assert lake.bucket_spec(bucketed) == (3, ["trans_num"])
