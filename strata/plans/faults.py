@@ -45,7 +45,7 @@ def corrupt_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). ``h(tag)`` is the first eight hex digits of
+# DuckDB SQL stating what the jobs return. ``h(tag)`` is the first eight hex digits of
 # md5('42:<tag>:<rid>') read as an unsigned integer.
 # ---------------------------------------------------------------------------
 def _h(tag_sql: str, rid: str = "rid") -> str:

@@ -196,7 +196,7 @@ def watermark_lag_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# DuckDB SQL stating what the jobs return (tables registered as views under their names).
 # Each states what the job of the same name returns.
 # ---------------------------------------------------------------------------
 BRONZE_WINNERS_SQL = """

@@ -185,7 +185,7 @@ def train_fraud_classifier_train_scaler(spark: SparkSession, folder: str) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# DuckDB SQL stating what the jobs return (tables registered as views under their names).
 # ---------------------------------------------------------------------------
 USABLE_SILVER_SQL = """
 SELECT * FROM txn_silver
