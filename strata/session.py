@@ -79,8 +79,8 @@ def ensure_local_dir(path: str) -> str:
     return p
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make ``strata`` importable by the Python workers of a local session.
+def ship_library(spark: SparkSession, package: str = "strata") -> None:
+    """Make a package importable by the Python workers of a local session.
 
     Workers run the pandas UDFs and ``mapInPandas``/``mapInArrow`` functions
     of this package. On a cluster ship it with ``--py-files`` or install it;
@@ -88,18 +88,19 @@ def ship_library(spark: SparkSession) -> None:
     added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if not sc.master.startswith("local") or spark.conf.get("spark.strata.shipped", "") == sc.applicationId:
+    flag = f"spark.strata.shipped.{package}"
+    if not sc.master.startswith("local") or spark.conf.get(flag, "") == sc.applicationId:
         return
     import importlib.util
     import zipfile
 
-    spec = importlib.util.find_spec("strata")
+    spec = importlib.util.find_spec(package)
     if spec is None or not spec.submodule_search_locations:
         return
     package_dir = list(spec.submodule_search_locations)[0]
     parent = os.path.dirname(package_dir)
     target = ensure_local_dir(f"{shared_root(spark)}/strata-lib-{uuid.uuid4().hex[:8]}")
-    archive = os.path.join(target, "strata.zip")
+    archive = os.path.join(target, f"{package}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
@@ -107,4 +108,4 @@ def ship_library(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
-    spark.conf.set("spark.strata.shipped", sc.applicationId)
+    spark.conf.set(flag, sc.applicationId)
