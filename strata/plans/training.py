@@ -91,6 +91,28 @@ def fraud_model_validation_loss(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Calibration of the stored model on labelled silver rows: per
+    probability bin (equal widths), rows, mean predicted probability and
+    observed fraud rate. A well-calibrated scorer has the two close; one
+    aggregation with map-side combining, whatever the table size."""
+    silver = _silver(spark, folder)
+    model = mlp.model_from_table(load(spark, folder, "model_params"))
+    scored = mlp.score(silver.filter(F.col(LABEL).isNotNull()), model).filter(F.col("logit").isNotNull())
+    b = F.least(F.floor(F.col("fraud_probability") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        scored.groupBy(b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("fraud_probability").alias("mean_probability"),
+            F.avg(F.col(LABEL).cast("double")).alias("fraud_rate"),
+        )
+        .withColumn("low", F.col("bin") / F.lit(float(bins)))
+        .withColumn("high", (F.col("bin") + 1) / F.lit(float(bins)))
+        .select("bin", "low", "high", "rows", "mean_probability", "fraud_rate")
+    )
+
+
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the stored model as a bundle and load it back."""
     prepare(spark)

@@ -95,3 +95,23 @@ def test_training_laws(spark, data_root, fit_on):
     assert hist[-1][2] < best_constant
     back = mlp.load_model(spark, run.bundle_path)
     assert np.array_equal(back.flat(), run.model.flat())
+
+
+def test_score_calibration_equals_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    model = mlp.model_from_table(load(spark, folder, "model_params"))
+    rows = duck(folder).execute(FEATURE_SQL).fetchall()
+    z = _numpy_logits(model, rows)
+    labels = np.array([np.nan if r[1] is None else r[1] for r in rows], float)
+    keep = ~np.isnan(z) & ~np.isnan(labels)
+    p = 1 / (1 + np.exp(-z[keep]))
+    y = labels[keep]
+    bins = np.minimum(np.floor(p * 10), 9).astype(int)
+    got = {r["bin"]: r for r in training.score_calibration(spark, folder).collect()}
+    assert set(got) == set(bins.tolist())
+    for b in set(bins.tolist()):
+        sel = bins == b
+        assert got[b]["rows"] == sel.sum()
+        assert got[b]["mean_probability"] == pytest.approx(p[sel].mean(), rel=1e-6)
+        assert got[b]["fraud_rate"] == pytest.approx(y[sel].mean(), rel=1e-12)
+        assert got[b]["low"] == pytest.approx(b / 10) and got[b]["high"] == pytest.approx((b + 1) / 10)
