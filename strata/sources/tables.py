@@ -57,6 +57,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        # Tables registered on a single existing file (no folder to add to).
+        self._file_tables: set[str] = set()
 
     # -- naming -----------------------------------------------------------
     def _name(self, name: str | TableName) -> TableName:
@@ -93,6 +95,8 @@ class Lake:
         self._create_database(name)
         if not self.exists(name):
             self.spark.sql(f"CREATE TABLE {self.ident(name)} USING {fmt} LOCATION '{path}'")
+            if path.rstrip("/").endswith(f".{fmt}"):
+                self._file_tables.add(self.ident(name))
 
     def _create_database(self, name: str | TableName) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(name)}`")
@@ -137,6 +141,11 @@ class Lake:
         if not self.exists(name):
             self.replace(name, df)
             return
+        if self.ident(name) in self._file_tables:
+            # An attached file cannot take new files: the first append writes
+            # a new version holding the old and the new rows.
+            self.replace(name, self.read(name).unionByName(df, allowMissingColumns=True))
+            return
         if evolve:
             self.widen(name, df.schema)
         target = self.schema(name)
@@ -150,6 +159,7 @@ class Lake:
         write succeeds does the catalog entry move to it.
         """
         loc = self.new_location(name)
+        self._file_tables.discard(self.ident(name))
         # The folder is new and published only by the catalog switch below,
         # so the faster task-level commit keeps the replace atomic.
         df.write.mode("errorifexists").option(*_FAST_COMMIT).parquet(loc)

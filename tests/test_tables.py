@@ -53,3 +53,13 @@ def test_csv_export_round_trip_keeps_text_numbers_and_times(spark, workdir):
     assert back[1]["street"] == "x" * 320
     assert back[2]["street"] == "" and back[2]["merchant"] is None
     assert back[1]["amt"] != back[1]["amt"] and back[2]["amt"] == float("inf")
+
+
+def test_append_to_a_table_attached_from_one_file(spark, lake, workdir):
+    path = f"{workdir}/one.parquet"
+    spark.createDataFrame([(1,)], "x long").coalesce(1).write.parquet(path)
+    lake.attach("a.b.f", path)
+    lake.append("a.b.f", spark.createDataFrame([(2, "n")], "x long, device_type string"))
+    lake.append("a.b.f", spark.createDataFrame([(3, None)], "x long, device_type string"))
+    rows = sorted((r["x"], r["device_type"]) for r in lake.read("a.b.f").collect())
+    assert rows == [(1, None), (2, "n"), (3, None)]
