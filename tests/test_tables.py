@@ -63,3 +63,17 @@ def test_append_to_a_table_attached_from_one_file(spark, lake, workdir):
     lake.append("a.b.f", spark.createDataFrame([(3, None)], "x long, device_type string"))
     rows = sorted((r["x"], r["device_type"]) for r in lake.read("a.b.f").collect())
     assert rows == [(1, None), (2, "n"), (3, None)]
+
+
+def test_command_line_runs_a_job_and_lists_jobs(spark, data_root, workdir, capsys):
+    import os
+
+    from strata.cli import jobs, main
+
+    names = jobs()
+    assert {"fraud_metrics_from_bronze", "latest_per_key", "silver_refine_increment", "score_calibration"} <= set(names)
+    out = f"{workdir}/out"
+    main(["hot_merchant_share", os.path.join(data_root, "sf0.001"), "--output", out], spark=spark)
+    assert spark.read.parquet(out).count() == 10
+    main(["--list"], spark=spark)
+    assert "duplicate_profile" in capsys.readouterr().out
