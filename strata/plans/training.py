@@ -155,7 +155,9 @@ def train_classifier(
     """
     cfg = cfg or mlp.TrainConfig()
     shared_root(spark)
-    split = split_rows(silver).checkpoint(eager=True)
+    # The positioned rows are checkpointed inside the split; what follows
+    # (a join with per-partition offsets) is cheap to recompute.
+    split = split_rows(silver)
     fit_rows = split if fit_on == "all" else split.filter(F.col("split") == "train")
     scaler = feat.fit_scaler(fit_rows)
     logged = feat.feature_columns()
