@@ -99,7 +99,9 @@ class Lake:
                 self._file_tables.add(self.ident(name))
 
     def _create_database(self, name: str | TableName) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(name)}`")
+        db = self.database(name)
+        # Databases live under the lake root, not in a local warehouse folder.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_databases/{db}.db'")
 
     def ensure(self, name: str | TableName, schema: StructType) -> bool:
         """Create an empty table if absent (S7); True if it was created."""
