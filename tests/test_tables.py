@@ -77,3 +77,32 @@ def test_command_line_runs_a_job_and_lists_jobs(spark, data_root, workdir, capsy
     assert spark.read.parquet(out).count() == 10
     main(["--list"], spark=spark)
     assert "duplicate_profile" in capsys.readouterr().out
+
+
+def test_file_lineage_with_odd_file_names_and_microsecond_times(spark, workdir):
+    import os
+
+    from strata.sources.files import landing_schema, list_files, read_source, rename_columns, with_file_lineage
+
+    # Made-up landing files whose names need URI encoding.
+    root = f"{workdir}/root"
+    names = ["/land/a b/x+y.csv", "/land/ü%20z.csv", "/land/plain.csv"]
+    stamps = [1735779047217240, 1735779047000001, 1735779999999999]
+    for i, (name, micros) in enumerate(zip(names, stamps)):
+        path = root + name
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(f'Unnamed: 0,s\n{i},"r{i}"\n{i + 10},"q{i}"\n')
+        os.utime(path, ns=(micros * 1000, micros * 1000))
+    schema = landing_schema(spark.createDataFrame([], "id long, s string").schema)
+    rows = rename_columns(read_source(spark, "csv", root, schema), {"Unnamed: 0": "id"})
+    tagged = with_file_lineage(rows, root)
+    got = {(r["source_file"], r["ingestion_ts"]) for r in tagged.collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    want = {(n, epoch + dt.timedelta(microseconds=m)) for n, m in zip(names, stamps)}
+    assert got == want and tagged.count() == 6
+    listed = {(r["source_file"], r["modification_ts"]) for r in list_files(spark, root, root, ".csv").collect()}
+    assert listed == want
+    # The listing's paths join back to the rows read from them.
+    via_listing = with_file_lineage(rows, root, files=list_files(spark, root, root, ".csv"), n_files=3)
+    assert {(r["source_file"], r["ingestion_ts"]) for r in via_listing.collect()} == want
