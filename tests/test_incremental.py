@@ -153,3 +153,34 @@ def test_bucketed_silver_refines_like_the_plain_table(spark, lake, workdir):
     want = sorted((r["trans_num"], r["amt"]) for r in plain.read(SILVER).collect())
     assert got == want == [("a", 12.0), ("b", 20.0), ("c", 30.0), ("d", 1.0), ("e", 40.0)]
     assert lake.bucket_spec(bucketed) == (3, ["trans_num"])
+
+
+def test_active_unsupported_specs_stop_their_layer(spark):
+    from strata.plans.bronze import ingest_specs
+    from strata.plans.gold import gold_specs
+    from strata.plans.silver import refine_specs
+
+    refine_cfg = spark.createDataFrame(
+        [(2, "b", "lake", "bronze", "lake", "silver", "h", "trans_num", "latest_event_ts", "event_ts", "scd_type_2", 1)],
+        "pipeline_id int, source_table_name string, source_catalog string, source_schema string, "
+        "target_catalog string, target_schema string, target_table_name string, business_key string, "
+        "dedupe_strategy string, event_ts_column string, scd_type string, is_active int",
+    )
+    with pytest.raises(ValueError, match="scd_type_2"):
+        refine_specs(refine_cfg)
+    assert refine_specs(refine_cfg.withColumn("is_active", F.lit(None).cast("int"))) == []
+    ingest_cfg = spark.createDataFrame(
+        [("t", "csv", "/in", "lake", "bronze", "t", "merge", 1)],
+        "table_name string, source_format string, source_path string, target_catalog string, "
+        "target_schema string, target_table string, write_mode string, is_active int",
+    )
+    with pytest.raises(ValueError, match="write_mode"):
+        ingest_specs(ingest_cfg)
+    metric_cfg = spark.createDataFrame(
+        [(9, "s", "lake", "silver", "lake", "gold", "g", "['a'", "{'n': 'count(*)'}", 1)],
+        "pipeline_id int, source_table_name string, source_catalog string, source_schema string, "
+        "target_catalog string, target_schema string, target_table_name string, group_by_columns string, "
+        "metrics string, is_active int",
+    )
+    with pytest.raises(ValueError, match="group_by_columns"):
+        gold_specs(metric_cfg)
