@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -29,6 +29,10 @@ from strata.session import scratch_dir
 #: A list of ids up to this many rows (16 MB) is broadcast; a longer one is
 #: joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Similar sets have at least so many keys in common; those with fewer than
+#: ``SMALL_SET`` n-grams may have just one.
+COMMON_KEYS = 3
+SMALL_SET = 20
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -38,9 +42,15 @@ def prefix_length(size: int, percent: int) -> int:
     similarity of at least t. Then x and y differ in at most (1 - t) / t *
     (size - u) n-grams, and u is at most (1 - t) * size. Every difference can
     part one pair of neighbouring shared n-grams, so the first unparted pair
-    ends within (1 - t) / t * (size - u) + u + 2 <= 2 * (1 - t) * size + 2.
+    ends within (1 - t) / t * (size - u) + u + 2 <= 2 * (1 - t) * size + 2, and
+    every further n-gram in the prefix leaves one more pair unparted.
     """
-    return -(-2 * (100 - percent) * size // 100) + 2
+    return -(-2 * (100 - percent) * size // 100) + 1 + COMMON_KEYS
+
+
+def enough_keys(keys: Column, size: Column) -> Column:
+    """Whether a count of common keys allows for similar sets of such a size."""
+    return keys >= F.when(size >= SMALL_SET, COMMON_KEYS).otherwise(1)
 
 
 def ngram_set(data: bytes, words: int) -> np.ndarray:
@@ -101,10 +111,19 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def _only(df: DataFrame, ids: DataFrame, *names: str) -> DataFrame:
+    """The rows of ``df`` whose ``names`` occur in ``ids``. Its size decides
+    whether ``ids`` is broadcast, which spares a shuffle of ``df``."""
+    ids = ids.select(*names).distinct().checkpoint()
+    small = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"ids.{name}")) for name in names]
+    return df.alias("rows").join(small.alias("ids"), same, "left_semi")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of codes (``a``, ``b``) whose sets are similar enough."""
-    left = sets.select(F.col("code").alias("a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("code").alias("b"), F.col("grams").alias("grams_b"))
+    left = _only(sets.select(F.col("code").alias("a"), F.col("grams").alias("grams_a")), pairs, "a")
+    right = _only(sets.select(F.col("code").alias("b"), F.col("grams").alias("grams_b")), pairs, "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b")).cast("long")
     union = F.size("grams_a") + F.size("grams_b") - shared
     return pairs.join(left, "a").join(right, "b").filter(shared * 100 >= union * percent).select("a", "b")
@@ -132,62 +151,105 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")
     )
     entries = classes.select("code", "n", F.explode("keys").alias("key"))
-    spread = entries.groupBy("key").agg(F.min("code").alias("least"), F.max("code").alias("most")).filter("least <> most")
-    shared = _stored(entries.join(spread.select("key"), "key"), folder, "shared-keys")
-    links = _linked_classes(documents, signed, shared, folder, words, percent, text)
-    return _labelled(signed, links)
+    spread = entries.groupBy("key").count().filter("count > 1").select("key")
+    met = _stored(entries.join(spread, "key"), folder, "met-keys")
+    able = met.groupBy("code").agg(F.count("*").alias("keys"), F.first("n").alias("n")).filter(enough_keys(F.col("keys"), F.col("n")))
+    shared = _stored(_only(met, able, "code"), folder, "shared-keys")
+    ids = signed.join(shared.select("code").distinct(), "code").groupBy("code").agg(F.min("doc_id").alias("doc_id"))
+    sets = _only(documents.select("doc_id", text), ids, "doc_id").select(gram_sets(F.col(text), words).alias("s")).select("s.*")
+    return _labelled(signed, _linked_classes(shared, _stored(sets, folder, "sets"), percent))
+
+
+def _pairs(placed: DataFrame, heads: DataFrame, percent: int, counted: bool = True) -> DataFrame:
+    """Pairs (``a`` < ``b``) of a head and a class outside its component that
+    have enough common keys (one, unless ``counted``), and sizes that allow
+    for the similarity."""
+    heads = heads.select("key", F.col("code").alias("head"), F.col("n").alias("head_n"), F.col("root").alias("head_root"))
+    smaller = F.least("n", "head_n")
+    return (
+        placed.join(heads, "key")
+        .filter((F.col("root") != F.col("head_root")) & (smaller * 100 >= F.greatest("n", "head_n") * percent))
+        .groupBy(F.least("head", "code").alias("a"), F.greatest("head", "code").alias("b"))
+        .agg(F.countDistinct("key").alias("keys"), F.min(smaller).alias("n"))
+        .filter(enough_keys(F.col("keys"), F.col("n")) | F.lit(not counted))
+    )
 
 
-def _linked_classes(
-    documents: DataFrame, signed: DataFrame, shared: DataFrame, folder: str, words: int, percent: int, text: str
-) -> DataFrame:
+def _first_of_each_key(placed: DataFrame) -> DataFrame:
+    """One class of the smallest component that has the key."""
+    return placed.groupBy("key").agg(F.min(F.struct("root", "code", "n")).alias("h")).select("key", "h.*")
+
+
+def _linked_classes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compares classes that share keys until every such pair was compared or
     lies in one component; returns each linked class with its root."""
-    named = shared.select("code").distinct()
-    ids = _stored(signed.join(named, "code").groupBy("code").agg(F.min("doc_id").alias("doc_id")), folder, "candidates")
-    wanted = ids.select("doc_id").distinct()
-    if ids.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    chosen = documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    sets = _stored(
-        chosen.select(gram_sets(F.col(text), words).alias("s")).select("s.*").dropDuplicates(["code"]), folder, "sets"
-    )
-    # Each class first meets the smallest class of the key it shares most with.
-    lead = shared.groupBy("key").agg(F.min("code").alias("a"))
-    met = shared.join(lead, "key").filter("a <> code").groupBy("a", F.col("code").alias("b")).count()
-    tried = met.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b").checkpoint()
+    # First, each class meets the one of the keys' first classes it shares most with.
+    placed = shared.withColumn("root", F.col("code"))
+    met = _pairs(placed, _first_of_each_key(placed), percent)
+    tried = met.groupBy("b").agg(F.max_by("a", F.struct("keys", "a")).alias("a")).select("a", "b").checkpoint()
     links = _similar(tried, sets, percent).checkpoint()
     roots = components(links)
-    for turn in range(3):
-        placed = shared.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn(
-            "root", F.coalesce("root", "code")
-        )
-        apart = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
-        open_keys = placed.join(apart, "key").checkpoint()
-        if open_keys.isEmpty():
-            break
-        if turn < 2:  # one class of the smallest component against those outside it
-            heads = open_keys.filter("root = least").groupBy("key").agg(F.min(F.struct("code", "root", "n")).alias("head"))
-            heads = heads.select("key", F.col("head.code").alias("a"), F.col("head.root").alias("root_a"), F.col("head.n").alias("n_a"))
-        else:
-            heads = open_keys.select("key", F.col("code").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
-        pairs = (
-            open_keys.join(heads, "key")
-            .filter(F.col("root") != F.col("root_a"))
-            .filter((F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent))
-            .select(F.least("a", "code").alias("a"), F.greatest("a", "code").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-            .checkpoint()
-        )
-        if pairs.isEmpty():
-            continue
-        tried = tried.unionByName(pairs)
-        links = links.unionByName(_similar(pairs, sets, percent)).checkpoint()
-        roots = components(links)
+    for everyone in (False, True):  # then components meet by one class each, and last what is still apart
+        placed = _apart(shared.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code")))
+        if everyone:
+            placed = _apart(_longer_keys(placed, sets, percent))
+            able = placed.groupBy("code").agg(F.count("*").alias("keys"), F.first("n").alias("n")).filter(enough_keys(F.col("keys"), F.col("n")))
+            placed = _apart(_rarest_ngrams(_only(placed, able, "code"), sets, percent))
+        heads = placed if everyone else _first_of_each_key(placed)
+        pairs = _pairs(placed, heads, percent, counted=not everyone).select("a", "b").join(tried, ["a", "b"], "left_anti").checkpoint()
+        if not pairs.isEmpty():
+            tried = tried.unionByName(pairs)
+            links = links.unionByName(_similar(pairs, sets, percent)).checkpoint()
+            roots = components(links)
     return roots
 
 
+def _apart(placed: DataFrame) -> DataFrame:
+    """The rows whose key occurs in several components."""
+    placed = placed.select("key", "code", "n", "root")
+    several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
+    return placed.join(several.select("key"), "key").checkpoint()
+
+
+def _longer_keys(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keys of ``run`` neighbouring n-grams instead of two, for classes that
+    still share frequent keys with other components.
+
+    Documents that only share a passage have few such runs in common. One
+    difference parts at most ``run`` - 1 pairs of runs more than before, so the
+    prefix grows with ``run``; a set must have ``SMALL_SET`` n-grams to leave
+    enough whole runs. Smaller ones, and the sizes similar to them, keep pairs.
+    """
+    run = 6 if percent >= 90 else 3
+    grown = F.least(F.size("grams") - run + 1, F.ceil(run * (100 - percent) * F.size("grams") / 100) + run + COMMON_KEYS)
+
+    def keys(length: int, count: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), count.cast("int")), lambda i: F.xxhash64(F.lit(length), F.slice("grams", i, length)))
+
+    none = F.array().cast("array<long>")
+    both = F.concat(
+        F.when(F.size("grams") >= SMALL_SET, keys(run, grown)).otherwise(none),
+        F.when(F.size("grams").between(2, 2 * SMALL_SET), keys(2, F.size("grams") - 1)).otherwise(none),
+    )
+    classes = placed.select("code", "n", "root").distinct()
+    return _only(sets, classes, "code").join(classes, "code").select(F.explode(F.array_distinct(both)).alias("key"), "code", "n", "root")
+
+
+def _rarest_ngrams(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest n-grams of each class as keys, as many as a similar set may
+    lack and one more, so that similar sets have one of them in common.
+
+    Large groups of copies that resemble each other, but not enough, differ in
+    n-grams that are rarer than the common ones, so they share no such key."""
+    classes = placed.select("code", "n", "root").distinct().checkpoint()
+    ngrams = _only(sets, classes, "code").join(classes, "code").select("code", "n", "root", F.explode("grams").alias("key"))
+    counts = ngrams.groupBy("key").count()
+    rarest = Window.partitionBy("code").orderBy("count", "key")
+    wanted = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    ranked = ngrams.join(counts, "key").withColumn("rank", F.row_number().over(rarest))
+    return ranked.filter((F.col("rank") <= wanted) & (F.col("count") > 1)).select("key", "code", "n", "root")
+
+
 def _labelled(signed: DataFrame, roots: DataFrame) -> DataFrame:
     documents = signed.select("doc_id", "text_hash", "n_shingles", "code")
     placed = documents.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
