@@ -1,4 +1,4 @@
-"""Latest-row-per-key deduplication (W1)."""
+"""Latest-row-per-key deduplication."""
 
 from __future__ import annotations
 
@@ -29,5 +29,5 @@ def latest_per_key(
     tie_break: Sequence[str] = ("merchant", "category", "is_fraud"),
 ) -> DataFrame:
     """Newest row per key; NULL times lose; ties broken reproducibly by the
-    smallest amount and then ``tie_break`` (W1, Q3)."""
+    smallest amount and then ``tie_break``."""
     return keep_first(df, keys, winner_order(event_ts, amount, tie_break))

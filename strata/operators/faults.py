@@ -32,7 +32,7 @@ def _expand(df: DataFrame, copies, rid: str = "rid") -> tuple[DataFrame, str]:
 def inject_duplicates(
     df: DataFrame, n: int = 10_000, rounds: int = 5, seed: int = DEFAULT_SEED, rid: str = "rid"
 ) -> DataFrame:
-    """Add ``rounds`` independent samples of ``min(n, N)`` exact copies (C1).
+    """Add ``rounds`` independent samples of ``min(n, N)`` exact copies.
 
     Round ``i`` takes the first rows by ``h('dup<i>')`` and ``rid``; a row may
     be taken in several rounds. Copies get ``rid + '/d<i>'``.
@@ -97,7 +97,7 @@ def inject_duplicates(
 def inject_nulls(
     df: DataFrame, cols=("merchant", "category"), p: float = 0.2, seed: int = DEFAULT_SEED, rid: str = "rid"
 ) -> DataFrame:
-    """Add one copy of a random ``p`` share of rows with ``cols`` NULL (C2)."""
+    """Add one copy of a random ``p`` share of rows with ``cols`` NULL."""
     df = with_rid(df, rid=rid)
     out, k = _expand(df, F.when(drawn("null", p, rid, seed), 1).otherwise(0), rid)
     copy = F.col(k) == 1
@@ -107,7 +107,7 @@ def inject_nulls(
 
 
 def inject_skew(df: DataFrame, p: float = 0.02, copies: int = 50, seed: int = DEFAULT_SEED, rid: str = "rid") -> DataFrame:
-    """Add ``copies`` identical copies of a random ``p`` share of rows (C3)."""
+    """Add ``copies`` identical copies of a random ``p`` share of rows."""
     df = with_rid(df, rid=rid)
     out, k = _expand(df, F.when(drawn("skew", p, rid, seed), copies).otherwise(0), rid)
     suffix = F.concat(F.col(rid), F.lit("/s"), (F.col(k) - 1).cast("string"))
@@ -124,7 +124,7 @@ def inject_conflicts(
     rid: str = "rid",
 ) -> DataFrame:
     """Add ``copies`` copies of a random ``p`` share of rows with ``col``
-    multiplied by ``factor``: same key and event time, different amount (C4)."""
+    multiplied by ``factor``: same key and event time, different amount."""
     df = with_rid(df, rid=rid)
     out, k = _expand(df, F.when(drawn("conflict", p, rid, seed), copies).otherwise(0), rid)
     is_copy = F.col(k) > 0
@@ -146,7 +146,7 @@ def inject_late_events(
     rid: str = "rid",
 ) -> DataFrame:
     """Add one copy of a random ``p`` share of rows with the event time moved
-    ``1 + h('days') mod max_days`` whole days earlier (C5). Other columns,
+    ``1 + h('days') mod max_days`` whole days earlier. Other columns,
     including the time text and epoch seconds, are unchanged."""
     df = with_rid(df, rid=rid)
     out, k = _expand(df, F.when(drawn("late", p, rid, seed), 1).otherwise(0), rid)
@@ -163,7 +163,7 @@ def inject_late_events(
 
 def corrupt(df: DataFrame, seed: int = DEFAULT_SEED, duplicate_rows: int = 10_000) -> DataFrame:
     """Duplicates, nulls, bursts, conflicting amounts and late events, in
-    that order, each drawing from the previous step's output (C6)."""
+    that order, each drawing from the previous step's output."""
     return (
         with_rid(df)
         .transform(lambda d: inject_duplicates(d, n=duplicate_rows, seed=seed))

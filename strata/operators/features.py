@@ -1,5 +1,4 @@
-"""Model inputs: usable rows, feature vectors, scaling, time split (P5, P8,
-O1, M1-M4)."""
+"""Model inputs: usable rows, feature vectors, scaling, time split."""
 
 from __future__ import annotations
 
@@ -14,8 +13,7 @@ from strata.session import shared_root
 
 
 def feature_columns(features: Sequence[str] = FEATURES, log_features: Sequence[str] = LOG_FEATURES) -> list[Column]:
-    """The feature values as doubles, ``ln(1 + x)`` for the log features
-    (M1). A logarithm of x <= -1 is undefined and gives NULL."""
+    """The feature values as doubles, ``ln(1 + x)`` for the log features. A logarithm of x <= -1 is undefined and gives NULL."""
     out = []
     for c in features:
         x = F.col(c).cast("double")
@@ -26,12 +24,12 @@ def feature_columns(features: Sequence[str] = FEATURES, log_features: Sequence[s
 
 
 def usable_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
-    """Rows the model can learn from (P5): see :func:`usable_condition`."""
+    """Rows the model can learn from: see :func:`usable_condition`."""
     return df.filter(usable_condition(features, label))
 
 
 def select_features(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
-    """Usable rows as ``trans_num, event_ts, features array<double>, label`` (P8)."""
+    """Usable rows as ``trans_num, event_ts, features array<double>, label``."""
     return usable_rows(df, features, label).select(
         "trans_num", "event_ts", F.array(*feature_columns(features)).alias("features"), F.col(label).alias("label")
     )
@@ -39,7 +37,7 @@ def select_features(df: DataFrame, features: Sequence[str] = FEATURES, label: st
 
 def fit_scaler(df: DataFrame, features: Sequence[str] = FEATURES) -> list[tuple[str, float, float]]:
     """Mean and population standard deviation of each (log-transformed)
-    feature, one aggregation job (M2). A constant feature gets scale 1."""
+    feature, one aggregation job. A constant feature gets scale 1."""
     projected = df.select(*feature_columns(features))
     row = projected.agg(
         *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(features)],
@@ -54,13 +52,13 @@ def fit_scaler(df: DataFrame, features: Sequence[str] = FEATURES) -> list[tuple[
 
 
 def standardize(df: DataFrame, scaler: Sequence[tuple[str, float, float]]) -> DataFrame:
-    """Replace each feature by ``(x - mean) / scale`` (M2 apply)."""
+    """Replace each feature by ``(x - mean) / scale``."""
     return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, m, s in scaler})
 
 
 def global_position(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """1-based position of every row under a total ``order``, plus ``_n``,
-    the row count (O1, M3).
+    the row count.
 
     Rows are range-partitioned on the order (sampled bounds balance the
     partitions), sorted within each partition, and numbered locally by
@@ -91,7 +89,7 @@ def global_position(df: DataFrame, order: Sequence[Column], partitions: int | No
 
 
 def split_order(event_ts: str = "event_ts", tie_break: Sequence[str] = ("trans_num", "id")) -> list[Column]:
-    """Time order with a deterministic tie-break (Q13)."""
+    """Time order with a deterministic tie-break."""
     return [F.col(event_ts).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
 
 
@@ -99,7 +97,7 @@ def chronological_split(
     df: DataFrame, fraction: float = 0.8, order: Sequence[Column] | None = None
 ) -> DataFrame:
     """Label rows 'train' for the first ``floor(fraction * n)`` positions in
-    time order and 'validation' for the rest (M3)."""
+    time order and 'validation' for the rest."""
     positioned = global_position(df, order or split_order())
     cut = F.floor(F.col("_n") * F.lit(fraction))
     return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("validation")).drop("_n")
@@ -107,7 +105,7 @@ def chronological_split(
 
 def positive_class_weight(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Training rows, positives and negatives / positives (NULL without
-    positives) (M4, Q15)."""
+    positives)."""
     return train.agg(
         F.count(F.lit(1)).alias("train_rows"),
         F.coalesce(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)), F.lit(0)).cast("bigint").alias("train_positives"),
@@ -120,12 +118,12 @@ def positive_class_weight(train: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def log_transform(df: DataFrame, cols: Sequence[str] = LOG_FEATURES) -> DataFrame:
-    """Replace each column by ``ln(1 + x)`` (M1); NULL where undefined."""
+    """Replace each column by ``ln(1 + x)``; NULL where undefined."""
     return df.withColumns({c: F.when(F.col(c) > -1, F.log1p(F.col(c).cast("double"))) for c in cols})
 
 
 def order_by_time(df: DataFrame, event_ts: str = "event_ts", tie_break: Sequence[str] = ("trans_num", "id")) -> DataFrame:
-    """Ascending event order, missing times last, with a tie-break (O1).
+    """Ascending event order, missing times last, with a tie-break.
 
     A global sort (range-partitioned by Spark); use :func:`global_position`
     when positions are needed rather than an ordered output.

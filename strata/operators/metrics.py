@@ -21,7 +21,7 @@ def aggregate_metrics(
     df: DataFrame, group_by: Sequence[str], metrics: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Group by the given columns and evaluate each named SQL aggregate, in
-    order (A1). No group columns gives one row for the whole input, even
+    order. No group columns gives one row for the whole input, even
     when it is empty. Any aggregate registered in the session is allowed;
     Spark plans partial aggregation before the shuffle, so hot groups are
     combined map-side."""
@@ -34,12 +34,12 @@ def aggregate_metrics(
 
 
 def fraud_metrics(df: DataFrame) -> DataFrame:
-    """Transaction and fraud counts and amounts per merchant and category (A2)."""
+    """Transaction and fraud counts and amounts per merchant and category."""
     return aggregate_metrics(df, FRAUD_GROUP, FRAUD_METRICS)
 
 
 def high_water_mark(df: DataFrame, col: str) -> DataFrame:
-    """One row holding the greatest value of ``col``; NULL on empty input (A3)."""
+    """One row holding the greatest value of ``col``; NULL on empty input."""
     return df.agg(F.max(col).alias(col))
 
 
@@ -50,5 +50,5 @@ def max_value(df: DataFrame, col: str):
 
 
 def is_empty(df: DataFrame) -> bool:
-    """Whether a plan yields no rows; Spark stops at the first row (O2)."""
+    """Whether a plan yields no rows; Spark stops at the first row."""
     return df.isEmpty()

@@ -140,7 +140,7 @@ def row_losses(z: np.ndarray, y: np.ndarray, pos_weight: float) -> np.ndarray:
 
 
 def weighted_log_loss(logit: str = "logit", label: str = "is_fraud", pos_weight: float | str | None = 1.0):
-    """Column expression of the class-weighted row loss (M6)."""
+    """Column expression of the class-weighted row loss."""
     if pos_weight is None:
         w = F.lit(None).cast("double")
     else:
@@ -180,7 +180,7 @@ def _gradients(model: FraudModel, x: np.ndarray, y: np.ndarray, pos_weight: floa
 # Scoring
 # ---------------------------------------------------------------------------
 def score(df: DataFrame, model: FraudModel, logit: str = "logit", probability: str | None = "fraud_probability") -> DataFrame:
-    """Add the model's logit and probability (M5). Rows whose features are
+    """Add the model's logit and probability. Rows whose features are
     NULL, NaN or have no logarithm get NULL for both."""
     spark = df.sparkSession
     ship_library(spark)
@@ -345,7 +345,7 @@ def mean_loss(df: DataFrame, model: FraudModel, pos_weight: float, label: str =
 
 
 def bundle_frame(spark: SparkSession, model: FraudModel) -> DataFrame:
-    """The model bundle as rows: tensors plus the feature order (M9)."""
+    """The model bundle as rows: tensors plus the feature order."""
     rows = model.to_rows()
     rows.append(("feature_order", [len(model.features)], [float(i) for i in range(len(model.features))]))
     df = spark.createDataFrame(rows, BUNDLE_SCHEMA)
@@ -355,7 +355,7 @@ def bundle_frame(spark: SparkSession, model: FraudModel) -> DataFrame:
 
 def save_model(spark: SparkSession, model: FraudModel, path: str) -> str:
     """Write weights, scaler and feature order together as one Parquet
-    folder (M9)."""
+    folder."""
     bundle_frame(spark, model).coalesce(1).write.mode("errorifexists").parquet(path)
     return path
 

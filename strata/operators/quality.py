@@ -12,7 +12,7 @@ from strata.schema import FEATURES, LABEL, REQUIRED_COLUMNS
 
 
 def require_not_null(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows where any listed column is NULL (P4)."""
+    """Drop rows where any listed column is NULL."""
     return df.filter(all_present(cols))
 
 
@@ -39,7 +39,7 @@ POSITIVE = ("amt", "unix_time")
 
 def usable_condition(features: Sequence[str] = FEATURES, label: str = LABEL, event_ts: str = "event_ts"):
     """Features, label and event time present and not NaN; amounts and epoch
-    times positive; coordinates within their physical ranges (P5)."""
+    times positive; coordinates within their physical ranges."""
     cond = F.col(label).isNotNull() & F.col(event_ts).isNotNull()
     for c in features:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
@@ -53,16 +53,16 @@ def usable_condition(features: Sequence[str] = FEATURES, label: str = LABEL, eve
 
 
 def filter_valid_ranges(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
-    """Keep rows whose model inputs are usable (P5)."""
+    """Keep rows whose model inputs are usable."""
     return df.filter(usable_condition(features, label))
 
 
 def with_event_ts(df: DataFrame, source: str = "trans_date_trans_time", target: str = "parsed_ts") -> DataFrame:
-    """Parse event-time text into a timestamp column (P7); bad text is NULL."""
+    """Parse event-time text into a timestamp column; bad text is NULL."""
     return df.withColumn(target, parse_event_text(source))
 
 
 def with_audit_ts(df: DataFrame, name: str, at=None) -> DataFrame:
-    """Stamp processing time (P6); ``at`` fixes it (one value per run)."""
+    """Stamp processing time; ``at`` fixes it (one value per run)."""
     value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return df.withColumn(name, value)

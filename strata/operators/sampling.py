@@ -13,7 +13,7 @@ from strata.functions.exprs import draw_hash, draw_threshold
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
-    """Concatenate by column name, keeping duplicates (U1)."""
+    """Concatenate by column name, keeping duplicates."""
     out = dfs[0]
     for df in dfs[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
@@ -21,17 +21,17 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 
 def replicate(df: DataFrame, times: int, index: str = "copy") -> DataFrame:
-    """Each row ``times`` times, numbered 0..times-1 in ``index`` (U2)."""
+    """Each row ``times`` times, numbered 0..times-1 in ``index``."""
     return df.withColumn(index, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
 
 
 def sample_fraction(df: DataFrame, p: float, tag: str, rid: str = "rid", seed: int = 42) -> DataFrame:
-    """Each row independently with probability ``p`` (U4)."""
+    """Each row independently with probability ``p``."""
     return df.filter(draw_hash(tag, rid, seed) < F.lit(draw_threshold(p)))
 
 
 def sample_n(df: DataFrame, n: int, tag: str, rid: str = "rid", seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, count)`` rows without replacement (U3): the first
+    """Exactly ``min(n, count)`` rows without replacement: the first
     ``n`` rows ordered by their draw hash, then ``rid``.
 
     The cut is found on a two-column projection (a top-``n`` of narrow rows,

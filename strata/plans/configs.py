@@ -1,4 +1,4 @@
-"""Pipeline configuration: typed specs, validation and derived ids (S9, P1, P3)."""
+"""Pipeline configuration: typed specs, validation and derived ids."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import ast
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Only these strategies are implemented by the refinement.
@@ -38,7 +38,7 @@ _PARSED_SCHEMA = (
 
 
 def register_config(spark, lake, layer: str, specs: list[dict], name: str, mode: str = "append"):
-    """Store pipeline definitions of one layer as typed rows (S9).
+    """Store pipeline definitions of one layer as typed rows.
 
     ``specs`` are dicts with the layer's columns; gold specs may give
     ``group_by_columns`` as a list and ``metrics`` as an ordered dict, which
@@ -60,12 +60,12 @@ def register_config(spark, lake, layer: str, specs: list[dict], name: str, mode:
 
 
 def is_active(col: str = "is_active"):
-    """Active only when the flag is exactly 1; NULL is inactive (P1, Q1)."""
+    """Active only when the flag is exactly 1; NULL is inactive."""
     return F.coalesce(F.col(col) == 1, F.lit(False))
 
 
 def active_configs(config: DataFrame) -> DataFrame:
-    """Keep active configuration rows (P1)."""
+    """Keep active configuration rows."""
     return config.filter(is_active())
 
 
@@ -76,7 +76,7 @@ def qualified(catalog: str, schema: str, table: str):
 
 def with_pipeline_id(config: DataFrame) -> DataFrame:
     """Derive ``source_to_target`` ids when the configuration has no id
-    column (P3); NULL name parts are skipped with their separator."""
+    column; NULL name parts are skipped with their separator."""
     if "pipeline_id" in config.columns:
         return config
     src = qualified("source_catalog", "source_schema", "source_table_name")
@@ -123,6 +123,24 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["pipeline_id", "target_table_name", "is_active", "parse_ok", "group_by", "metrics"])
 
 
+def parsed_spec(group_by: Column, metrics: Column) -> Column:
+    """Struct of the typed ``group_by`` and ``metrics`` of one spec's texts;
+    both are NULL when a text cannot be parsed."""
+
+    def parse(groups: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        specs = [parse_spec_text(g, t) for g, t in zip(groups, texts)]
+        return pd.DataFrame(
+            {
+                "group_by": [s and s[0] for s in specs],
+                "metrics": [s and [{"metric": k, "expression": v} for k, v in s[1]] for s in specs],
+            },
+            dtype=object,
+        )
+
+    kind = "group_by array<string>, metrics array<struct<metric string, expression string>>"
+    return F.pandas_udf(parse, kind)(group_by, metrics)
+
+
 def parse_metric_config(config: DataFrame) -> DataFrame:
     """Typed gold specs: ``group_by array<string>`` and ordered
     ``metrics array<struct<metric, expression>>`` per configuration row."""
@@ -225,11 +243,8 @@ def register_job_configs(spark, folder: str):
     metric = load(spark, folder, "metric_config")
     lake = staged_lake(spark, folder, {}, "configs")
     typed_refine = with_pipeline_id(refine).withColumn("pipeline_id", F.col("pipeline_id").cast("string"))
-    typed_metric = metric.drop("group_by_columns", "metrics").join(
-        parse_metric_config(metric).select("pipeline_id", "target_table_name", "group_by", "metrics"),
-        ["pipeline_id", "target_table_name"],
-        "left",
-    )
+    spec = parsed_spec(F.col("group_by_columns"), F.col("metrics"))
+    typed_metric = metric.withColumn("_spec", spec).drop("group_by_columns", "metrics").select("*", "_spec.*").drop("_spec")
     lake.replace("lake.config.ingest_specs", ingest.coalesce(1))
     lake.replace("lake.config.refine_specs", typed_refine.coalesce(1))
     lake.replace("lake.config.metric_specs", typed_metric.coalesce(1))

@@ -1,4 +1,4 @@
-"""Bronze -> silver: incremental refinement with watermarks (E2).
+"""Bronze -> silver: incremental refinement with watermarks.
 
 One run of a pipeline:
 
@@ -55,7 +55,7 @@ class RefineResult:
 
 def refine_specs(refine_config: DataFrame) -> list[RefineSpec]:
     """Active refinement specs as typed values; an active spec the engine
-    does not support stops the layer with a clear error (Q2)."""
+    does not support stops the layer with a clear error."""
     rows = with_pipeline_id(active_configs(refine_config)).collect()
     specs = []
     for r in rows:
@@ -80,7 +80,7 @@ def winners(
     required: Sequence[str] = REQUIRED_COLUMNS,
     audit_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Valid rows (required columns and keys present, Q8) reduced to the
+    """Valid rows (required columns and keys present) reduced to the
     winning row per key, stamped with the refinement time."""
     need = list(dict.fromkeys([*required, *keys]))
     best = latest_per_key(require_not_null(increment, need), keys, event_ts)
@@ -102,10 +102,10 @@ def refine(
     required: Sequence[str] = REQUIRED_COLUMNS,
     only_ingestion_ts: dt.datetime | None = None,
 ) -> RefineResult:
-    """One incremental run of a pipeline (E2).
+    """One incremental run of a pipeline.
 
     ``newer_by`` turns on the event-time guard: a batch row replaces a stored
-    row only when it ranks before it (Q4). ``only_ingestion_ts`` restricts
+    row only when it ranks before it. ``only_ingestion_ts`` restricts
     the run to rows of one landing time (one landed batch).
 
     A target laid out in key-hash buckets (``Lake.create_bucketed``) has only
@@ -118,7 +118,7 @@ def refine(
     pending = read_increment(bronze, mark)
     if only_ingestion_ts is not None:
         pending = pending.filter(F.col(INGESTION_TS) == F.lit(only_ingestion_ts))
-    # The upper bound is fixed first (Q18): rows landing during the run wait.
+    # The upper bound is fixed first: rows landing during the run wait.
     hi = max_value(pending, INGESTION_TS)
     if hi is None:
         return RefineResult(spec.pipeline_id, mark, None, False)
@@ -222,8 +222,8 @@ def catch_up(
 
 
 def _utc(t: dt.datetime | None) -> dt.datetime | None:
-    """Collected timestamps are naive UTC (the jobs' session time zone)."""
-    return t.replace(tzinfo=dt.timezone.utc) if t is not None and t.tzinfo is None else t
+    """The same instant in UTC; collected timestamps are in the driver's local time."""
+    return None if t is None else t.astimezone(dt.timezone.utc)
 
 
 def _advanced_rows(rows, pipeline_id: str, hi: dt.datetime):

@@ -1,4 +1,4 @@
-"""Model jobs: feature preparation, scoring, evaluation and training (E4).
+"""Model jobs: feature preparation, scoring, evaluation and training.
 
 The refined layer is the training source. Usable rows are split in time
 order (first 80% train), features are log-transformed and standardized,
@@ -148,10 +148,10 @@ def train_classifier(
     cfg: mlp.TrainConfig | None = None,
     out_root: str | None = None,
 ) -> TrainingRun:
-    """Train the class-weighted classifier from silver rows (E4).
+    """Train the class-weighted classifier from silver rows.
 
     ``fit_on='all'`` fits the scaler on every usable row; ``'train'`` fits it
-    on training rows only, keeping validation rows unseen (Q11).
+    on training rows only, keeping validation rows unseen.
     """
     cfg = cfg or mlp.TrainConfig()
     shared_root(spark)

@@ -84,7 +84,7 @@ class Lake:
         return self.spark.catalog.tableExists(f"`{self.database(t)}`.`{t.table}`")
 
     def read(self, name: str | TableName) -> DataFrame:
-        """Scan a table by name (S2)."""
+        """Scan a table by name."""
         return self.spark.table(self.ident(name))
 
     def schema(self, name: str | TableName) -> StructType:
@@ -104,7 +104,7 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_databases/{db}.db'")
 
     def ensure(self, name: str | TableName, schema: StructType) -> bool:
-        """Create an empty table if absent (S7); True if it was created."""
+        """Create an empty table if absent; True if it was created."""
         if self.exists(name):
             return False
         self._create_database(name)
@@ -135,7 +135,7 @@ class Lake:
         )
 
     def append(self, name: str | TableName, df: DataFrame, evolve: bool = True) -> None:
-        """Append rows (S4 append, S5); the table is created on first use.
+        """Append rows; the table is created on first use.
 
         With ``evolve`` the table first gains the new columns of ``df``.
         Existing files are never rewritten.
@@ -155,7 +155,7 @@ class Lake:
         self.spark.catalog.refreshTable(self.ident(name))
 
     def replace(self, name: str | TableName, df: DataFrame) -> str:
-        """Replace rows and schema atomically (S4 overwrite, S6).
+        """Replace rows and schema atomically.
 
         The new version is written to a fresh folder first; only after the
         write succeeds does the catalog entry move to it.
@@ -178,6 +178,13 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {self.ident(name)} SET LOCATION '{loc}'")
             self.spark.catalog.refreshTable(self.ident(name))
         else:
+            if current == wanted[: len(current)]:
+                # Only new columns: the name never stops pointing to a table.
+                added = ", ".join(f"`{n}` {t.simpleString()}" for n, t in wanted[len(current) :])
+                self.spark.sql(f"ALTER TABLE {self.ident(name)} ADD COLUMNS ({added})")
+                self.spark.sql(f"ALTER TABLE {self.ident(name)} SET LOCATION '{loc}'")
+                self.spark.catalog.refreshTable(self.ident(name))
+                return
             # A different layout: re-register the name on the new folder.
             # Dropping an external table removes only the catalog entry.
             self.spark.sql(f"DROP TABLE {self.ident(name)}")
@@ -247,7 +254,7 @@ class Lake:
         return len(touched)
 
     def write(self, name: str | TableName, df: DataFrame, mode: str) -> None:
-        """Write with a configured save mode (S4)."""
+        """Write with a configured save mode."""
         if mode == "append":
             self.append(name, df)
         elif mode == "overwrite":

@@ -27,7 +27,7 @@ from strata.schema import REQUIRED_COLUMNS
 from strata.session import ship_library
 from strata.streaming.sinks import latest_version, write_batch
 
-WINNER_STATE = "event_ts timestamp, amt double, amt_null boolean, merchant string, category string, is_fraud int"
+WINNER_STATE = "event_us long, amt double, amt_null boolean, merchant string, category string, is_fraud int"
 _PARTS = ("n", "nan", "pinf", "ninf")
 DELTA_SCHEMA = (
     "merchant string, category string, d_rows long, d_fraud long, d_fraud_n long, "
@@ -129,13 +129,10 @@ def _update_winner(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         return
     old = None
     if state.exists:
-        ts, amt, amt_null, merchant, category, is_fraud = state.get
-        micros = None if ts is None else int(pd.Timestamp(ts).value // 1000)
-        old = (micros, amt, amt_null, merchant, category, is_fraud)
+        old = tuple(state.get)
         if not _rank(best) < _rank(old):
             return
-    ts_value = None if best[0] is None else pd.Timestamp(best[0], unit="us", tz="UTC")
-    state.update((ts_value, best[1], best[2], best[3], best[4], best[5]))
+    state.update(best)
     deltas = [_contribution(best, 1)]
     if old is not None:
         deltas.append(_contribution(old, -1))
