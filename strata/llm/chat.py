@@ -81,7 +81,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         step = reaches[power].filter("up IS NOT NULL").select("node", "up")
         path = path.unionByName(
             path.join(step, "node").select("leaf", "branch", F.col("up").alias("node"), (F.col("position") + (1 << power)).alias("position"))
-        )
+        ).checkpoint()  # used twice in the next turn: without this the plan would double each time
     return path.join(nodes.select("node", "role", "text"), "node").select(
         F.col("leaf.tree_id").alias("tree_id"), F.col("leaf.message_id").alias("leaf_id"), "branch", "position", "role", "text"
     )
