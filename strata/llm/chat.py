@@ -62,16 +62,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = reach.select(
             F.col("node").alias("above"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("length").alias("further")
         )
-        reach = (
-            reach.join(above, F.col("up") == F.col("above"), "left")
-            .select(
-                "node",
-                F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"),
-            )
-            .checkpoint()
+        further = reach.join(above, F.col("up") == F.col("above")).select(
+            "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("length") + F.col("further")).alias("length")
         )
+        reach = reach.filter("up IS NULL").unionByName(further).checkpoint()
     answered = nodes.filter("up IS NOT NULL").select("up").distinct()
     leaves = reach.filter("up IS NULL").join(answered.withColumnRenamed("up", "node"), "node", "left_anti")
     best = Window.partitionBy("node.tree_id").orderBy(F.desc("score"), F.desc("length"), "node.message_id")
