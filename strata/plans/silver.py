@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.operators.dedup import latest_per_key
 from strata.operators.merge import upsert, upsert_newer
 from strata.operators.metrics import max_value
-from strata.operators.quality import require_not_null, with_audit_ts
+from strata.operators.quality import require_not_null, split_valid, with_audit_ts
 from strata.plans.configs import SUPPORTED_DEDUPE, SUPPORTED_SCD, active_configs, with_pipeline_id
 from strata.plans.watermarks import STATE_SCHEMA, advance, read_increment, read_mark, read_mark_and_rows
 from strata.schema import INGESTION_TS, REQUIRED_COLUMNS, SILVER_TS
@@ -101,12 +101,15 @@ def refine(
     newer_by: bool = False,
     required: Sequence[str] = REQUIRED_COLUMNS,
     only_ingestion_ts: dt.datetime | None = None,
+    quarantine_table: str | None = None,
 ) -> RefineResult:
     """One incremental run of a pipeline.
 
     ``newer_by`` turns on the event-time guard: a batch row replaces a stored
     row only when it ranks before it. ``only_ingestion_ts`` restricts
     the run to rows of one landing time (one landed batch).
+    ``quarantine_table`` keeps the rows that lack a required field, with the
+    names of those fields; each pipeline needs a table of its own.
 
     A target laid out in key-hash buckets (``Lake.create_bucketed``) has only
     the touched buckets rewritten; any other target is written as a new
@@ -144,11 +147,24 @@ def refine(
         lake.merge_buckets(spec.target, batch, spec.keys, bucketed[0], merge)
     else:
         lake.replace(spec.target, merge(lake.read(spec.target), batch))
-    # The mark moves only after the data write succeeded.
+    if quarantine_table:
+        _, rejected = split_valid(increment, list(dict.fromkeys([*required, *spec.keys])))
+        _keep_rejected(lake, quarantine_table, rejected, mark)
+    # The mark moves only after the data writes succeeded.
     lake.replace(state_table, advance(state, spec.pipeline_id, hi, has_row=mark_rows > 0).coalesce(1))
     return RefineResult(spec.pipeline_id, mark, hi, True)
 
 
+def _keep_rejected(lake: Lake, name: str, rejected: DataFrame, mark: dt.datetime) -> None:
+    """Add a run's rejected rows. Rows already there that landed after the
+    mark come from a run that stopped before moving it; they are replaced."""
+    later = F.col(INGESTION_TS) > F.lit(mark)
+    if lake.exists(name) and not lake.read(name).filter(later).isEmpty():
+        lake.replace(name, lake.read(name).filter(~later).unionByName(rejected, allowMissingColumns=True))
+    else:
+        lake.append(name, rejected)
+
+
 def run_silver(
     spark: SparkSession,
     lake: Lake,
@@ -156,10 +172,12 @@ def run_silver(
     state_table: str = DEFAULT_STATE_TABLE,
     audit_ts: dt.datetime | None = None,
     newer_by: bool = False,
+    required: Sequence[str] = REQUIRED_COLUMNS,
 ) -> list[RefineResult]:
-    """Refine every active pipeline once, one after another."""
+    """Refine every active pipeline once, one after another. Beside the
+    ``required`` columns, each needs its own key."""
     return [
-        refine(spark, lake, spec, state_table, audit_ts, newer_by)
+        refine(spark, lake, spec, state_table, audit_ts, newer_by, required)
         for spec in refine_specs(refine_config)
     ]
 

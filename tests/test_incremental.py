@@ -184,3 +184,17 @@ def test_active_unsupported_specs_stop_their_layer(spark):
     )
     with pytest.raises(ValueError, match="group_by_columns"):
         gold_specs(metric_cfg)
+
+
+def test_replayed_run_quarantines_no_row_twice(spark, workdir):
+    lake, rejected = Lake(spark, workdir, namespace="quarantined"), "lake.silver.rejected"
+    lake.replace(BRONZE, batch(spark, 1, [("a", 1, 5.0), ("b", 1, 5.0, None), ("b", 1, 5.0, None)]))
+    refine(spark, lake, SPEC, STATE, quarantine_table=rejected)
+    lake.append(BRONZE, batch(spark, 2, [("c", 2, 5.0, None), ("d", 2, 5.0)]))
+    before = lake.read(STATE).collect()
+    for _ in range(2):  # the second run starts from the old mark, as after a stop
+        lake.replace(STATE, spark.createDataFrame(before, STATE_SCHEMA))
+        refine(spark, lake, SPEC, STATE, quarantine_table=rejected)
+    kept = lake.read(rejected).orderBy("trans_num").select("trans_num", "missing").collect()
+    assert [tuple(r) for r in kept] == [("b", "merchant"), ("b", "merchant"), ("c", "merchant")]
+    assert {r.trans_num for r in lake.read(SILVER).collect()} == {"a", "d"}

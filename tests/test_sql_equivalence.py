@@ -4,9 +4,11 @@ tables and on the odd copy (nulls, repeated rows, repeated keys)."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from strata.plans import faults, refinement, reports, training
+from strata.plans.common import load
 
 CASES = [
     (reports.fraud_metrics_from_bronze, reports.FRAUD_METRICS_FROM_BRONZE_SQL),
@@ -80,3 +82,17 @@ def test_refinement_matches_sql_on_ranking_columns(spark, data_root, scale, job,
 def test_export_silver_csv_round_trips(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     assert_same(training.export_silver_csv(spark, folder), duck(folder), training.EXPORT_SILVER_CSV_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refinement_with_quarantine_matches_sql(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    df = refinement.silver_refine_with_quarantine(spark, folder)
+    assert_same(df.select("outcome", "missing", *RANKED), duck(folder), refinement.SILVER_REFINE_WITH_QUARANTINE_RANKED_SQL, columns=["outcome", "missing", *RANKED])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_all_active_specs_match_sql(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    config = load(spark, folder, "refine_config").withColumn("is_active", F.col("pipeline_id").isin(1, 3).cast("int"))
+    assert_same(refinement.refine_active_specs(spark, folder, config), duck(folder), refinement.REFINE_ACTIVE_SPECS_SQL)
