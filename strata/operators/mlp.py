@@ -221,16 +221,26 @@ class TrainConfig:
     beta2: float = 0.999
     eps: float = 1e-8
     seed: int = 42
-    rows_per_shard: int = 65_536
+    #: Parts that train side by side and are averaged after each epoch. It is
+    #: never derived from the data: choose about as many as there are cores.
+    shards: int = 4
+
+
+def _arrays(rb: pa.RecordBatch, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, labels and held-out flags of a batch."""
+    columns = [rb.column(f"f{i}").to_numpy(zero_copy_only=False) for i in range(n_features)]
+    label, held = (rb.column(name).to_numpy(zero_copy_only=False) for name in ("label", "holdout"))
+    return np.column_stack(columns).astype(float), label.astype(float), held.astype(bool)
 
 
 def _adam_epoch_fn(state_bc, cfg: TrainConfig, pos_weight: float, epoch: int, n_features: int):
     """mapInArrow body for one epoch on one shard.
 
     Held-out rows (``holdout`` true) are scored with the incoming weights,
-    which gives the previous epoch's validation loss in the same job; the
-    training rows then run Adam in a seeded order. Emits row-weighted
-    parameters and moments plus loss sums as (index, value) pairs.
+    which gives the previous epoch's validation loss in the same job. Training
+    rows run Adam as they stream in, in a seeded order within each Arrow batch,
+    so a task holds one batch at any shard size. Emits row-weighted parameters
+    and moments plus loss sums as (index, value) pairs.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,36 +248,35 @@ def _adam_epoch_fn(state_bc, cfg: TrainConfig, pos_weight: float, epoch: int, n_
         model: FraudModel = st["model"]
         params = model.flat().copy()
         m, v, t = st["m"].copy(), st["v"].copy(), st["t"]
-        xs, ys, hs = [], [], []
+        n = steps = val_rows = 0
+        loss_sum = val_loss = 0.0
+
+        def step(x: np.ndarray, y: np.ndarray) -> None:
+            nonlocal params, m, v, t, n, steps, loss_sum
+            losses, g = _gradients(model.with_flat(params), x, y, pos_weight)
+            n, steps, t = n + len(y), steps + 1, t + 1
+            loss_sum += float(losses.sum())
+            m = cfg.beta1 * m + (1 - cfg.beta1) * g
+            v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
+            mhat = m / (1 - cfg.beta1 ** t)
+            vhat = v / (1 - cfg.beta2 ** t)
+            params = params - cfg.lr * mhat / (np.sqrt(vhat) + cfg.eps)
+
+        order = np.random.default_rng([cfg.seed, epoch, TaskContext.get().partitionId()])
+        x, y = np.zeros((0, n_features)), np.zeros(0)
         for rb in batches:
-            cols = rb.to_pydict()
-            xs.append(np.column_stack([np.asarray(cols[f"f{i}"], float) for i in range(n_features)]))
-            ys.append(np.asarray(cols["label"], float))
-            hs.append(np.asarray(cols["holdout"], bool))
-        if not xs:
-            return
-        x_all, y_all, held = np.concatenate(xs), np.concatenate(ys), np.concatenate(hs)
-        val_rows = int(held.sum())
-        val_loss = float(row_losses(model.logits(x_all[held]), y_all[held], pos_weight).sum()) if val_rows else 0.0
-        x, y = x_all[~held], y_all[~held]
-        n = len(y)
-        loss_sum = 0.0
-        steps = 0
-        if n:
-            part = TaskContext.get().partitionId() if TaskContext.get() else 0
-            perm = np.random.default_rng([cfg.seed, epoch, part]).permutation(n)
-            x, y = x[perm], y[perm]
-            for start in range(0, n, cfg.batch_size):
-                xb, yb = x[start:start + cfg.batch_size], y[start:start + cfg.batch_size]
-                losses, g = _gradients(model.with_flat(params), xb, yb, pos_weight)
-                loss_sum += float(losses.sum())
-                t += 1
-                steps += 1
-                m = cfg.beta1 * m + (1 - cfg.beta1) * g
-                v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
-                mhat = m / (1 - cfg.beta1 ** t)
-                vhat = v / (1 - cfg.beta2 ** t)
-                params = params - cfg.lr * mhat / (np.sqrt(vhat) + cfg.eps)
+            more_x, more_y, held = _arrays(rb, n_features)
+            if held.any():
+                val_rows += int(held.sum())
+                val_loss += float(row_losses(model.logits(more_x[held]), more_y[held], pos_weight).sum())
+            chosen = order.permutation(np.flatnonzero(~held))
+            x, y = np.concatenate([x, more_x[chosen]]), np.concatenate([y, more_y[chosen]])
+            whole = len(y) - len(y) % cfg.batch_size
+            for start in range(0, whole, cfg.batch_size):
+                step(x[start:start + cfg.batch_size], y[start:start + cfg.batch_size])
+            x, y = x[whole:], y[whole:]
+        if len(y):
+            step(x, y)
         vec = np.concatenate([params * n, m * n, v * n, [n, loss_sum, steps * n, val_rows, val_loss]])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(vec), dtype=np.int32)), pa.array(vec)], names=["k", "v"]
@@ -276,13 +285,13 @@ def _adam_epoch_fn(state_bc, cfg: TrainConfig, pos_weight: float, epoch: int, n_
     return run
 
 
-def shard_rows(rows: DataFrame, cfg: TrainConfig, n_rows: int) -> DataFrame:
-    """Hash-shard training and held-out rows into ``ceil(n / rows_per_shard)``
-    partitions and checkpoint them in the shared folder, so every epoch
-    reads fixed shards without recomputing or reshuffling the input."""
-    shards = max(1, math.ceil(n_rows / cfg.rows_per_shard))
-    keyed = rows.withColumn("_shard", F.pmod(F.xxhash64(F.lit(cfg.seed), *rows.columns), F.lit(shards)))
-    return keyed.repartition(shards, "_shard").drop("_shard").checkpoint(eager=True)
+def shard_rows(rows: DataFrame, cfg: TrainConfig) -> DataFrame:
+    """Deal training and held-out rows by hash into ``cfg.shards`` partitions
+    in a mixed but fixed order, and checkpoint them in the shared folder, so
+    every epoch reads the same shards without another shuffle."""
+    mixed = F.xxhash64(F.lit(cfg.seed), *rows.columns)
+    dealt = rows.repartitionById(cfg.shards, F.pmod(mixed, F.lit(cfg.shards)).cast("int"))
+    return dealt.sortWithinPartitions(F.xxhash64(mixed), *rows.columns).checkpoint(eager=True)
 
 
 @dataclass

@@ -171,7 +171,7 @@ def train_classifier(
         raise ValueError("no positive labels among the training rows; the class weight is undefined")
     pos_weight = float(counts["pos_weight"])
     rows = scaled.select(*[f"f{i}" for i in range(len(FEATURES))], "label", (F.col("split") == "validation").alias("holdout"))
-    shards = mlp.shard_rows(rows, cfg, counts["train_rows"])
+    shards = mlp.shard_rows(rows, cfg)
     val = shards.filter("holdout")
     model = mlp.FraudModel.initial(len(FEATURES), cfg.seed, [m for _, m, _ in scaler], [s for _, _, s in scaler])
     m = np.zeros(model.n_params)

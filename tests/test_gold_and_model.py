@@ -75,11 +75,11 @@ def test_validation_loss_equals_brute_force(spark, data_root):
         assert got[split]["pos_weight"] == pytest.approx(w, rel=1e-12)
 
 
-@pytest.mark.parametrize("fit_on", ["all", "train"])
-def test_training_laws(spark, data_root, fit_on):
+@pytest.mark.parametrize("fit_on,shards", [("all", 1), ("all", 4), ("train", 4), ("all", 7)])
+def test_training_laws(spark, data_root, fit_on, shards):
     folder = os.path.join(data_root, "sf0.01")
     silver = load(spark, folder, "txn_silver")
-    run = training.train_classifier(spark, silver, fit_on=fit_on)
+    run = training.train_classifier(spark, silver, fit_on=fit_on, cfg=mlp.TrainConfig(shards=shards))
     hist = sorted((r["epoch"], r["train_loss"], r["val_loss"]) for r in run.history.collect())
     assert [h[0] for h in hist] == list(range(1, 11))
     assert all(math.isfinite(v) and v > 0 for h in hist for v in h[1:])
