@@ -1,91 +1,76 @@
 """Removes passages that occurred earlier in the corpus, whole lines at a time.
 
-A window is the shortest run of lines from a given line on that holds at least
-``min_words`` words. The line with the smallest hash in each window is a
-fingerprint of the text (winnowing), so any repeated passage of that length has
-the same fingerprints at every place. Only fingerprints met more than once are
-looked into: their windows are matched with the window's first place in the
-corpus, matches are extended line by line in both directions, and the later
-lines go. The first copy of every passage stays.
+A window is the shortest run of lines from a given line on, or up to a given
+line, that holds at least ``min_words`` words. Any repeated run of that length
+is made up of windows inside it, which are repeated with it: those that start
+in it reach all but its last few words, and the one up to its end holds these.
+So hashes of all windows find every repeated line, whichever earlier document
+holds it and however long its neighbours are. The first copy of every passage
+stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.text import word_count
 from strata.session import scratch_dir
 
 
-def _agreeing(mine: str, other: str) -> Column:
-    """Length of the common start of two arrays."""
-    differs = F.expr(f"array_position(transform(arrays_zip({mine}, {other}), x -> x.{mine} <=> x.{other}), false)")
-    return F.when(differs > 0, differs - 1).otherwise(F.size(mine)).cast("int")
-
-
 def _windows(documents: DataFrame, min_words: int, text: str) -> DataFrame:
-    """One row per window: where it starts, its fingerprint, a hash of all its
-    lines, and the hashes and numbers of the lines around its start."""
+    """One row per window: its first and last line, the next line with words
+    after it, and a hash of all its lines."""
     document = Window.partitionBy("doc_id", "text_hash")
-    by_words = document.orderBy("start")
-    inside = by_words.rangeBetween(Window.currentRow, min_words - 1)
-    after = by_words.rangeBetween(Window.currentRow, 2 * min_words)
-    before = by_words.rangeBetween(-min_words, -1)
+    by_line = document.orderBy("line")
+    onward = document.orderBy("start").rangeBetween(Window.currentRow, min_words - 1)
+    back = document.orderBy("end").rangeBetween(1 - min_words, Window.currentRow)
     lines = (
         documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "_content"))
         .select("doc_id", "text_hash", "line", F.xxhash64("_content").alias("hash"), word_count(F.col("_content")).alias("words"))
         .filter("words > 0")
         .repartition("doc_id", "text_hash")
         .dropDuplicates(["doc_id", "text_hash", "line"])
+        .withColumn("next_line", F.coalesce(F.lead("line").over(by_line), F.col("line") + 1))
+        .withColumn("end", F.sum("words").over(by_line))
+        .withColumn("start", F.col("end") - F.col("words"))
     )
-    return (
-        lines.withColumn("start", F.sum("words").over(document.orderBy("line")) - F.col("words"))
-        .withColumn("left", F.sum("words").over(document) - F.col("start"))
-        .withColumn("fingerprint", F.min("hash").over(inside))
-        .withColumn("passage", F.xxhash64(F.collect_list("hash").over(inside)))
-        .withColumn("after", F.collect_list("hash").over(after))
-        .withColumn("after_lines", F.collect_list("line").over(after))
-        .withColumn("before", F.reverse(F.collect_list("hash").over(before)))
-        .withColumn("before_lines", F.reverse(F.collect_list("line").over(before)))
-        .filter(F.col("left") >= min_words)
-        .drop("start", "left", "hash", "words")
+
+    def window(frame):
+        return F.struct(
+            F.min("line").over(frame).alias("first_line"),
+            F.max("line").over(frame).alias("last_line"),
+            F.max("next_line").over(frame).alias("next_line"),
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("passage"),
+        )
+
+    # A window up to a line that is also the shortest from its first line on is listed there.
+    found = F.array(
+        F.when(F.sum("words").over(onward) >= min_words, window(onward)),
+        F.when(F.sum("words").over(back) - F.col("words") >= min_words, window(back)),
     )
+    return lines.select("doc_id", "text_hash", found.alias("found")).select("doc_id", "text_hash", F.inline(F.array_compact("found")))
 
 
 def repeated_runs(documents: DataFrame, min_words: int = 50, text: str = "text") -> DataFrame:
     """Runs of lines that occurred earlier in the corpus: ``doc_id``,
-    ``text_hash``, and the run's ``first_line`` and ``last_line`` (from 0).
-    Runs of one document may overlap.
+    ``text_hash``, the run's ``first_line`` and ``last_line`` (from 0), and
+    ``next_line``, the next one with words. Runs of one document may overlap;
+    together they hold every repeated line.
 
     Earlier means a smaller doc_id (null first), then an earlier line.
     """
     folder = scratch_dir(documents.sparkSession, "line-dedup")
     _windows(documents, min_words, text).write.parquet(f"{folder}/windows")
     windows = documents.sparkSession.read.parquet(f"{folder}/windows")
-    place = F.struct("doc_id", "text_hash", "line")
+    place = F.struct("doc_id", "text_hash", "first_line")
     first = (
-        windows.groupBy("fingerprint", "passage")
+        windows.groupBy("passage")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .filter("first <> last")
-        .select("fingerprint", "passage", "first")
-    )
-    places = windows.join(first, ["fingerprint", "passage"])
-    sources = places.filter(place == F.col("first")).select(
-        "fingerprint", "passage", F.col("before").alias("source_before"), F.col("after").alias("source_after")
-    )
-    return (
-        places.filter(place > F.col("first"))
-        .join(sources, ["fingerprint", "passage"])
-        .withColumn("back", _agreeing("before", "source_before"))
-        .withColumn("on", _agreeing("after", "source_after"))
-        .select(
-            "doc_id",
-            "text_hash",
-            F.when(F.col("back") > 0, F.try_element_at("before_lines", "back")).otherwise(F.col("line")).alias("first_line"),
-            F.try_element_at("after_lines", "on").alias("last_line"),
-        )
+        .select("passage", "first")
     )
+    return windows.join(first, "passage").filter(place > F.col("first")).drop("passage", "first")
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = 50, text: str = "text") -> DataFrame:
@@ -98,12 +83,12 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50, text: str
     with equal doc_id and text are one document and get the same result.
     """
     document = Window.partitionBy("doc_id", "text_hash").orderBy("first_line", "last_line")
-    gone = F.coalesce(F.max("last_line").over(document.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    kept = F.when(F.col("first_line") > F.col("gone") + 1, F.struct((F.col("gone") + 2).alias("at"), (F.col("first_line") - F.col("gone") - 1).alias("lines")))
+    earlier = document.rowsBetween(Window.unboundedPreceding, -1)
+    kept = F.when(F.col("first_line") > F.col("next_text"), F.struct((F.col("gone") + 2).alias("at"), (F.col("first_line") - F.col("gone") - 1).alias("lines")))
     edits = (
         repeated_runs(documents, min_words, text)
-        .distinct()
-        .withColumn("gone", gone)
+        .withColumn("gone", F.coalesce(F.max("last_line").over(earlier), F.lit(-1)))
+        .withColumn("next_text", F.coalesce(F.max("next_line").over(earlier), F.lit(0)))
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
         .agg(F.array_sort(F.collect_list(kept)).alias("_kept"), F.max("last_line").alias("_last"))
     )

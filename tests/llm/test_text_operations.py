@@ -35,6 +35,32 @@ def test_line_dedup_keeps_first_copies(spark):
     assert found[8][1] == 0 and found[9] == ("x", 3)
 
 
+def test_line_dedup_removes_whole_copies_with_long_lines(spark):
+    lines = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 5), ("b", 360), ("c", 7))]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, PASSAGES[0]), (4, PASSAGES[0] + "\nend"), (5, PASSAGES[0] + "\nend\nown")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("", 3), 3: (PASSAGES[0], 0), 4: ("end", 1), 5: ("own", 2)}
+
+
+def test_line_dedup_equals_a_search_of_all_runs(spark):
+    rng = random.Random(7)
+    pool = [" ".join(f"l{k}w{i}" for i in range(rng.choice([1, 2, 3, 9]))) for k in range(12)]
+    pieces = [[rng.choice(pool) for _ in range(6)] for _ in range(8)]
+    texts = [sum((rng.choice(pieces)[rng.randrange(3) :] + [""] * rng.randrange(2) for _ in range(3)), []) for _ in range(60)]
+    first, runs = {}, []
+    for doc_id, lines in enumerate(texts):
+        worded = [i for i, line in enumerate(lines) if line]
+        for a in range(len(worded)):
+            for b in range(a, len(worded)):
+                run = tuple(lines[i] for i in worded[a : b + 1])
+                if sum(len(line.split()) for line in run) >= 8:
+                    runs.append((doc_id, worded[a], worded[b], first.setdefault(run, (doc_id, worded[a]))))
+    gone = {(doc_id, i) for doc_id, a, b, place in runs if (doc_id, a) > place for i in range(a, b + 1)}
+    rows = [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)]
+    for r in line_dedup.without_repeated_lines(documents(spark, rows), min_words=8).collect():
+        assert [x for x in r.text.split("\n") if x] == [x for i, x in enumerate(texts[r.doc_id]) if x and (r.doc_id, i) not in gone]
+
+
 def test_statistics_of_odd_texts(spark):
     text = "a b c a b c é#\n\nline one\nline one\n \t\n"
     row = documents(spark, [(1, text)]).select(statistics.statistics(F.col("text")).alias("s")).select("s.*").first()
