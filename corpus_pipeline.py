@@ -24,11 +24,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deletes passages that occurred earlier, and documents of which nothing
+    """Deletes passages that occurred earlier, and documents of which no word
     is left, since all their text stands elsewhere."""
     prepare(spark)
     cleaned = line_dedup.without_repeated_lines(docs)
-    left = (F.col("removed_lines") == 0) | (F.length(F.trim("text")) > 0)
+    left = (F.col("removed_lines") == 0) | (word_count(F.col("text")) > 0)
     changed = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.filter(left).withColumn("n_chars", changed).select(*docs.columns)
 

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import boosting, chat, licenses, line_dedup, mixing, neighbours, personal_data, queries, rules, statistics, tokens
 from strata.llm.text import word_count
 
@@ -61,6 +62,12 @@ def test_line_dedup_equals_a_search_of_all_runs(spark):
         assert [x for x in r.text.split("\n") if x] == [x for i, x in enumerate(texts[r.doc_id]) if x and (r.doc_id, i) not in gone]
 
 
+def test_documents_without_words_after_deletion_go(spark):
+    rows = [(1, PASSAGES[0]), (2, "\n\n" + PASSAGES[0] + "\n\t\n"), (3, PASSAGES[0] + "\nown"), (4, "\n")]
+    kept = corpus_pipeline.drop_repeated_passages(spark, documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")), "")
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in kept.collect()) == [(1, PASSAGES[0], len(PASSAGES[0])), (3, "own", 3), (4, "\n", 1)]
+
+
 def test_statistics_of_odd_texts(spark):
     text = "a b c a b c é#\n\nline one\nline one\n \t\n"
     row = documents(spark, [(1, text)]).select(statistics.statistics(F.col("text")).alias("s")).select("s.*").first()
