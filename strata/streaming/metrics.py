@@ -192,7 +192,7 @@ def start_fraud_metrics(
     def commit(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
         previous = latest_version(spark, accumulators, before=batch_id)
-        write_batch(fold(previous, deltas).coalesce(1), accumulators, batch_id)
+        write_batch(fold(previous, deltas), accumulators, batch_id)
 
     writer = stream.transform(winner_deltas).writeStream.outputMode("append").foreachBatch(commit)
     writer = writer.option("checkpointLocation", checkpoint)
