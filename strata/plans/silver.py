@@ -188,17 +188,17 @@ def catch_up(
     spec: RefineSpec,
     state_table: str = DEFAULT_STATE_TABLE,
     required: Sequence[str] = REQUIRED_COLUMNS,
-    mark_every: int = 16,
+    mark_every: int = 1,
 ) -> list[RefineResult]:
     """Refine each landed batch after the mark in landing order, one run per
     batch, each stamped with its landing time (unconditional upserts, so a
     later batch wins even with an older event).
 
-    Silver is written after every batch; the mark after every
-    ``mark_every`` batches and after the last. A stop in between resumes
-    from the mark and replays the following batches in order, which gives
-    the same table: replaying an ordered suffix of unconditional upserts
-    over their own result changes nothing.
+    Silver is written after every batch, and then the mark, so a stop
+    repeats one batch at most. A larger ``mark_every`` writes the mark less
+    often (and after the last batch): a resumed run then replays the batches
+    after the mark in order, which ends in the same table but shows older
+    values until then.
 
     The winners of every pending batch are computed in one pass (a window
     partitioned by landing time and key) and staged in the shared folder,

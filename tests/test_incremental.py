@@ -132,6 +132,28 @@ def test_catch_up_runs_each_batch_in_landing_order(spark, lake):
     assert catch_up(spark, lake, SPEC, STATE) == []
 
 
+def test_stopped_catch_up_keeps_the_mark_of_its_last_batch(spark, lake, monkeypatch):
+    from strata.plans.silver import catch_up
+
+    lake.replace(BRONZE, batch(spark, 1, [("a", 5, 10.0)]))
+    for day in (2, 3):
+        lake.append(BRONZE, batch(spark, day, [("a", 5, 10.0 + day)]))
+    replace, written = lake.replace, []
+
+    def stopping(name, df):
+        if name == SILVER and len(written) == 2:
+            raise RuntimeError("stopped")
+        written.extend([name] * (name == SILVER))
+        return replace(name, df)
+
+    monkeypatch.setattr(lake, "replace", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        catch_up(spark, lake, SPEC, STATE)
+    assert read_mark(lake.read(STATE), "1") == landed(2)
+    monkeypatch.undo()
+    assert [r.hi for r in catch_up(spark, lake, SPEC, STATE)] == [landed(3)]
+
+
 def test_bucketed_silver_refines_like_the_plain_table(spark, lake, workdir):
     t = dt.datetime(2024, 3, 1, tzinfo=UTC)
     first = batch(spark, 1, [("a", 5, 10.0), ("b", 5, 20.0), ("c", 5, 30.0), ("d", 5, 1.0)])
