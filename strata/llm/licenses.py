@@ -17,8 +17,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from strata.llm.license_texts import TEXTS
 from strata.llm.text import shingle_codes, texts, word_codes
 
+
+def _gnu_headers(name: str, kind: str, versions: tuple[str, ...]) -> dict[str, str]:
+    """The header of source files under a GNU license: its first sentence as
+    ``name``-header, and all of it for each version."""
+    first = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+        "as published by the Free Software Foundation"
+    )
+    rest = (
+        "of the License, or (at your option) any later version. This program is distributed in the hope that it will be "
+        "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+        f"PURPOSE. See the GNU {kind} for more details. You should have received a copy of the GNU {kind} along with this program"
+    )
+    return {f"{name}-header": first} | {f"{name}-{v}-header": f"{first}, either version {v} {rest}" for v in versions}
+
+
 #: Notices as projects and publishers word them, by SPDX-like name.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -31,12 +48,18 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+    "v1.0 which accompanies this distribution, and is available at",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+    "2.0 which is available at",
     "MIT": "Released under the MIT License.",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files, to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    **_gnu_headers("GPL", "General Public License", ("2", "3")),
+    **_gnu_headers("LGPL", "Lesser General Public License", ("2.1", "3")),
+    **_gnu_headers("AGPL", "Affero General Public License", ("3",)),
+    **TEXTS,
 }
 
 GRAM, WINDOW = 3, 3
@@ -52,12 +75,20 @@ def winnowed(grams: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def in_common(bag: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> int:
+    """How many words a bag (codes and counts) shares with others, in any order."""
+    codes, counts = bag
+    at = np.minimum(np.searchsorted(codes, words), len(codes) - 1)
+    return int(np.minimum(np.bincount(at[codes[at] == words], minlength=len(codes)), counts).sum())
+
+
 class NoticeIndex:
     """Inverted index from fingerprints to notices and their word positions."""
 
     def __init__(self, notices: Mapping[str, str]):
         self.names = sorted(notices)
         self.words = [word_codes(notices[name].encode().translate(_PLAIN))[0] for name in self.names]
+        self.bags = [np.unique(words, return_counts=True) for words in self.words]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
             grams = shingle_codes(words, GRAM)
@@ -76,18 +107,25 @@ class NoticeIndex:
         tries: dict[int, list[int]] = {}
         for at in np.flatnonzero(self.codes[near] == grams):
             for number, place in self.places[int(grams[at])]:
-                tries.setdefault(number, []).append(int(at) - place)
+                if len(words) >= min_coverage * len(self.words[number]):
+                    tries.setdefault(number, []).append(int(at) - place)
         found = []
-        for number, shifts in tries.items():
+        for number, places in tries.items():
             notice = self.words[number]
+            need = min_coverage * len(notice)
             band = max(2, len(notice) // 8)
-            last = None
-            for shift in sorted(shifts):
-                if last is not None and shift <= last + band:
-                    continue
-                last = shift
+            shifts = np.sort(places)
+            hits = np.searchsorted(shifts, shifts + band // 2, "right") - np.searchsorted(shifts, shifts - band // 2)
+            free = np.ones(len(words), dtype=bool)
+            while hits.any():  # where most hits agree comes first
+                shift = int(shifts[hits.argmax()])
+                hits[np.abs(shifts - shift) <= band // 2] = 0
+                around = slice(max(0, shift - band), max(0, shift + len(notice) + band))
+                if in_common(self.bags[number], words[around][free[around]]) < need:
+                    continue  # too few of its words are there, in any order
                 matched, first, end = aligned(notice, words, shift, band)
-                if matched >= min_coverage * len(notice):
+                if matched >= need:
+                    free[first : end + 1] = False
                     found.append((matched, self.names[number], int(starts[first]), int(starts[end] + lengths[end]), matched / len(notice)))
         kept: list[tuple[str, int, int, float]] = []
         for _, name, start, end, coverage in sorted(found, key=lambda f: (-f[0], -f[4], f[2], f[1])):

@@ -130,6 +130,18 @@ def test_license_notices(spark):
     assert text[row[0].n[1].start : row[0].n[1].end] == "released under the mit license"
 
 
+def test_full_license_texts_and_related_headers():
+    # The copyright line is made up.
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for name, notice in licenses.NOTICES.items():
+        text = f"Copyright (c) Some One\n\n{notice}\n\nand other words".encode()
+        (found,) = index.scan(text, 0.8)
+        assert found[0] == name and found[3] == 1 and found[2] - found[1] >= len(notice.strip()) - 4
+    for name in ("GPL-header", "LGPL-header", "AGPL-header"):
+        library = licenses.NOTICES[name].replace("program", "library")
+        assert [n[0] for n in index.scan(library.encode(), 0.8)] == [name]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), "w " * rng.randrange(40)) for i in range(3000)] + [(1, "a", None)]
