@@ -246,8 +246,8 @@ def _rarest_ngrams(placed: DataFrame, sets: DataFrame, percent: int) -> DataFram
     counts = ngrams.groupBy("key").count()
     rarest = Window.partitionBy("code").orderBy("count", "key")
     wanted = F.floor(F.col("n") * (100 - percent) / 100) + 1
-    ranked = ngrams.join(counts, "key").withColumn("rank", F.row_number().over(rarest))
-    return ranked.filter((F.col("rank") <= wanted) & (F.col("count") > 1)).select("key", "code", "n", "root")
+    ranked = ngrams.join(counts, "key").withColumn("rank", F.dense_rank().over(rarest))  # repeated rows share a rank
+    return ranked.filter((F.col("rank") <= wanted) & (F.col("count") > 1)).select("key", "code", "n", "root").distinct()
 
 
 def _labelled(signed: DataFrame, roots: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from strata.llm.components import components
-from strata.llm.near_duplicates import near_duplicates, without_near_duplicates
+from strata.llm.near_duplicates import _rarest_ngrams, near_duplicates, without_near_duplicates
 
 
 def brute_force(rows, words, percent):
@@ -57,6 +57,16 @@ def test_groups_equal_all_pairs(spark, words, percent, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, words, percent)
 
 
+def test_repeated_rows_leave_as_many_rare_ngrams(spark):
+    # Two sets of 100 with 95 in common, so 11 n-grams each make sure that they meet.
+    sets = spark.createDataFrame([(1, list(range(100))), (2, list(range(5, 105)))], "code long, grams array<long>")
+    placed = spark.createDataFrame([(9, 1, 100, 1), (9, 2, 100, 2)], "key long, code long, n long, root long")
+    once = set(map(tuple, _rarest_ngrams(placed, sets, 90).collect()))
+    assert len(once) == 12 and {key for key, code, _, _ in once if code == 1} == {key for key, code, _, _ in once if code == 2}
+    # N-grams that only the repeated rows of one text have may come on top; they meet nothing.
+    assert once <= set(map(tuple, _rarest_ngrams(placed, sets.union(sets), 90).collect()))
+
+
 def test_one_document_of_each_group_stays(spark):
     copy = " ".join(f"w{i}" for i in range(40))
     rows = [(2, copy, "x"), (1, copy + " end", "y"), (1, copy + " end", "y"), (3, "other text", None), (4, None, None), (None, copy, "z")]
