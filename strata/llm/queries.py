@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import boosting, chat, licenses, line_dedup, mixing, near_duplicates, neighbours, personal_data, rules, tokens
+from strata.llm import boosting, chat, clustering, collocations, licenses, line_dedup, mixing, near_duplicates, neighbours
+from strata.llm import personal_data, rules, sharding, tokens
 from strata.llm.statistics import COUNTS, statistics
 from strata.llm.text import prepare, word_count
 from strata.plans.common import load
@@ -132,3 +133,30 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(tokens.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    prepare(spark)
+    phrases = collocations.best_phrases(collocations.collocations(load(spark, folder, "documents")), 2000)
+    return phrases.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near equal bytes; copies of a text share a shard."""
+    prepare(spark)
+    text = F.coalesce("text", F.lit(""))
+    records = load(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "text"
+    )
+    placed = sharding.sharded(records, 8, F.col("size"), F.col("text"), F.col("doc_id"), keep=("doc_id", "size", "text_crc32"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the 64-component vectors after three rounds."""
+    prepare(spark)
+    clustered = clustering.with_inertia(*clustering.cluster_vectors(load(spark, folder, "embeddings")))
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
