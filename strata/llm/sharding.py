@@ -13,6 +13,7 @@ Spark's driver sees drawn keys, splitters and one total per range, never records
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -73,16 +74,20 @@ def _quantiles(drawn: np.ndarray, step: int) -> np.ndarray:
     return np.unique(np.sort(drawn.astype(np.int64))[step // 2 :: step])
 
 
-def _packed(parts: Sequence[tuple], shards: int) -> list[tuple]:
-    """Puts parts (id, size, number) on shards, the largest first, each on the
-    emptiest; adds the shard and the number of records before it there."""
+def _packed(units: list[list[tuple]], shards: int) -> list[tuple]:
+    """Puts units on shards, the largest first, each on the emptiest.
+
+    A unit is a list of parts (range, piece, size, number of records) that stay
+    together. Gives each part's shard and the number of records before it there.
+    """
     load = [(0, shard) for shard in range(shards)]
     filled, placed = [0] * shards, []
-    for part, size, number in sorted(parts, key=lambda p: (-p[1], p[0])):
+    for unit in sorted(units, key=lambda parts: (-sum(part[2] for part in parts), parts)):
         used, shard = heapq.heappop(load)
-        placed.append((*part, shard, filled[shard]))
-        filled[shard] += number
-        heapq.heappush(load, (used + size, shard))
+        for range_, piece, _, number in unit:
+            placed.append((range_, piece, shard, filled[shard]))
+            filled[shard] += number
+        heapq.heappush(load, (used + sum(part[2] for part in unit), shard))
     return placed
 
 
@@ -112,15 +117,22 @@ def sharded(
     ranges = max(shards * RANGES_PER_SHARD, -(-number // RANGE_RECORDS))
     splitters, totals = splitters_for(keyed, ranges, total)
     share = -(-total // shards)
-    pieces = {row[0]: -(-row[1] * RANGES_PER_SHARD // share) for row in totals if row[1] > share}  # fewer than shards texts
+    # What still is overfull holds one text, whose records are numbered in pieces.
+    full = 2 * total / ranges
+    pieces = {row[0]: int(row[1] // full) + 1 for row in totals if row[1] > full}
     ranged = keyed.withColumn("_range", _range_of(splitters)).withColumn("_piece", F.lit(0))
-    parts = [((row[0], 0), row[1], row[2]) for row in totals if row[0] not in pieces]
+    units = [[(row[0], 0, row[1], row[2])] for row in totals if row[0] not in pieces]
     if pieces:
         count = F.element_at(F.create_map(*[F.lit(x) for pair in pieces.items() for x in pair]), F.col("_range"))
         ranged = ranged.withColumn("_piece", F.coalesce(F.pmod("_row", count), F.lit(0)).cast("int"))
-        heavy = ranged.filter(F.col("_range").isin(list(pieces))).groupBy("_range", "_piece").agg(F.sum("_size"), F.count("*"))
-        parts += [((row[0], row[1]), row[2], row[3]) for row in heavy.collect()]
-    places = spark.createDataFrame(_packed(parts, shards), "_range int, _piece int, shard int, _before long")
+        large = ranged.filter(F.col("_range").isin(list(pieces))).groupBy("_range", "_piece").agg(F.sum("_size"), F.count("*"))
+        texts = defaultdict(list)
+        for row in large.collect():
+            texts[row[0]].append(tuple(row))
+        for parts in texts.values():
+            whole = sum(part[2] for part in parts) <= share
+            units += [sorted(parts)] if whole else [[part] for part in parts]
+    places = spark.createDataFrame(_packed(units, shards), "_range int, _piece int, shard int, _before long")
     place = F.row_number().over(Window.partitionBy("_range", "_piece").orderBy("_key", "_row", "_size"))
     return (
         ranged.withColumn("_place", place)
