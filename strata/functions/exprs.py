@@ -6,6 +6,7 @@ whole-stage code generation; nothing calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,6 +17,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_time(micros: int | None) -> dt.datetime | None:
+    """The time of ``unix_micros``. Spark gives collected timestamps in local
+    time, which is ambiguous when clocks go back."""
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def all_present(cols: Sequence[str]) -> Column:
     """True when every listed column is non-NULL."""
     cond = F.lit(True)

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+from strata.functions.exprs import utc_time
 
 # The fraud metrics of the card feed, by output name, in output order.
 FRAUD_METRICS = (
@@ -44,7 +47,10 @@ def high_water_mark(df: DataFrame, col: str) -> DataFrame:
 
 
 def max_value(df: DataFrame, col: str):
-    """The greatest value of ``col`` as a Python value (one small job)."""
+    """The greatest value of ``col`` as a Python value (one small job); times
+    come in UTC, whatever the local clock."""
+    if isinstance(df.schema[col].dataType, TimestampType):
+        return utc_time(df.agg(F.unix_micros(F.max(col))).first()[0])
     return df.agg(F.max(col)).first()[0]
 
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.exprs import utc_time
 from strata.operators.dedup import latest_per_key
 from strata.operators.merge import upsert, upsert_newer
 from strata.operators.metrics import max_value
@@ -53,16 +54,16 @@ class RefineResult:
     written: bool
 
 
-def refine_specs(refine_config: DataFrame) -> list[RefineSpec]:
-    """Active refinement specs as typed values; an active spec the engine
-    does not support stops the layer with a clear error."""
+def refine_specs(refine_config: DataFrame, scd_types: Sequence[str] = SUPPORTED_SCD) -> list[RefineSpec]:
+    """Active refinement specs as typed values; an active spec that asks for
+    anything but ``scd_types`` stops the layer with a clear error."""
     rows = with_pipeline_id(active_configs(refine_config)).collect()
     specs = []
     for r in rows:
-        if r["dedupe_strategy"] not in SUPPORTED_DEDUPE or r["scd_type"] not in SUPPORTED_SCD:
+        if r["dedupe_strategy"] not in SUPPORTED_DEDUPE or r["scd_type"] not in scd_types:
             raise ValueError(
                 f"pipeline {r['pipeline_id']}: dedupe_strategy={r['dedupe_strategy']!r}, "
-                f"scd_type={r['scd_type']!r} is not supported (use latest_event_ts and scd_type_1)"
+                f"scd_type={r['scd_type']!r} is not supported (use latest_event_ts and {' or '.join(scd_types)})"
             )
         if not r["business_key"] or not r["event_ts_column"]:
             raise ValueError(f"pipeline {r['pipeline_id']}: business_key and event_ts_column are required")
@@ -102,8 +103,9 @@ def refine(
     required: Sequence[str] = REQUIRED_COLUMNS,
     only_ingestion_ts: dt.datetime | None = None,
     quarantine_table: str | None = None,
+    upto: dt.datetime | None = None,
 ) -> RefineResult:
-    """One incremental run of a pipeline.
+    """One incremental run of a pipeline, over rows landed by ``upto`` if given.
 
     ``newer_by`` turns on the event-time guard: a batch row replaces a stored
     row only when it ranks before it. ``only_ingestion_ts`` restricts
@@ -118,7 +120,7 @@ def refine(
     state = _state(lake, state_table)
     mark, mark_rows = read_mark_and_rows(state, spec.pipeline_id)
     bronze = lake.read(spec.source)
-    pending = read_increment(bronze, mark)
+    pending = read_increment(bronze, mark, upto)
     if only_ingestion_ts is not None:
         pending = pending.filter(F.col(INGESTION_TS) == F.lit(only_ingestion_ts))
     # The upper bound is fixed first: rows landing during the run wait.
@@ -144,7 +146,7 @@ def refine(
     bucketed = lake.bucket_spec(spec.target)
     if bucketed and list(bucketed[1]) == list(spec.keys):
         # Only the buckets holding the batch's keys are rewritten.
-        lake.merge_buckets(spec.target, batch, spec.keys, bucketed[0], merge)
+        lake.merge_buckets(spec.target, batch, merge)
     else:
         lake.replace(spec.target, merge(lake.read(spec.target), batch))
     if quarantine_table:
@@ -208,10 +210,8 @@ def catch_up(
     state = _state(lake, state_table)
     mark = read_mark(state, spec.pipeline_id)
     bronze = lake.read(spec.source)
-    times = [
-        _utc(r[0])
-        for r in read_increment(bronze, mark).select(INGESTION_TS).distinct().orderBy(INGESTION_TS).collect()
-    ]
+    landed = read_increment(bronze, mark).select(F.unix_micros(INGESTION_TS).alias("landed")).distinct()
+    times = [utc_time(r[0]) for r in landed.orderBy("landed").collect()]
     if not times:
         return []
     pending = require_not_null(read_increment(bronze, mark), list(dict.fromkeys([*required, *spec.keys])))
@@ -223,7 +223,7 @@ def catch_up(
     staged = spark.read.schema(staged.withColumn(SILVER_TS, F.col(INGESTION_TS)).schema).parquet(staged_path)
     # The control table is a few rows; its next version is built from the
     # previous one without re-reading it after every batch.
-    state_rows = [(r["pipeline_id"], _utc(r["last_ingestion_ts"])) for r in state.collect()]
+    state_rows = [(r[0], utc_time(r[1])) for r in state.select("pipeline_id", F.unix_micros("last_ingestion_ts")).collect()]
     results = []
     for b in times:
         micros = (b - EPOCH_UTC) // dt.timedelta(microseconds=1)
@@ -239,11 +239,6 @@ def catch_up(
     return results
 
 
-def _utc(t: dt.datetime | None) -> dt.datetime | None:
-    """The same instant in UTC; collected timestamps are in the driver's local time."""
-    return None if t is None else t.astimezone(dt.timezone.utc)
-
-
 def _advanced_rows(rows, pipeline_id: str, hi: dt.datetime):
     """Python twin of :func:`advance` for a collected control table."""
     out, seen = [], False

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators import features as feat
 from strata.operators import mlp
 from strata.operators.quality import filter_valid_ranges as keep_valid_ranges
+from strata.operators.ranking import ranking_quality
 from strata.plans.common import load, prepare, staged_lake
 from strata.schema import FEATURES, LABEL
 from strata.session import scratch_dir, shared_root
@@ -91,6 +92,17 @@ def fraud_model_validation_loss(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fraud_model_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the stored model ranks fraud above other transactions, on the
+    training and validation rows of the chronological split."""
+    split = split_rows(_silver(spark, folder))
+    model = mlp.model_from_table(load(spark, folder, "model_params"))
+    scored = mlp.score(split.select("split", "label", *FEATURES), model, probability=None)
+    measured = ranking_quality(scored, "split", "logit", "label")
+    both = spark.createDataFrame([("train",), ("validation",)], "split string").join(measured, "split", "left")
+    return both.fillna(0, ["rows", "positives"]).select("split", "rows", "positives", "roc_auc", "average_precision")
+
+
 def score_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Calibration of the stored model on labelled silver rows: per
     probability bin (equal widths), rows, mean predicted probability and

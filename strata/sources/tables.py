@@ -1,25 +1,33 @@
 """Named tables in Spark's session catalog, stored as Parquet under a root.
 
-A name is ``catalog.schema.table`` (catalog and schema optional). Each table
-is an external Parquet table whose data lives under the lake root. Writes
-never modify files a reader may be using:
+A name is ``catalog.schema.table`` (catalog and schema optional). It is a view
+on the table's current version, an external Parquet table of its own. Readers
+are never disturbed by writes:
 
 * append adds new files (Spark's commit protocol publishes them on success);
-* replace writes a complete new version to a fresh folder and then points
-  the catalog entry at it, so a failed write leaves the old table intact;
-* new columns are added to the catalog schema before rows carrying them are
-  appended, so older files read NULL for them.
+* replace writes a complete new version and then replaces the view, so a write
+  that fails or stops leaves the old table readable, whatever its layout;
+* a merge into a table of key-hash buckets writes only the buckets it touches.
+  The new version points to the new folders for these and to the old ones for
+  all others, so all buckets change in one step;
+* new columns are added before rows carrying them are appended, and older files
+  read NULL for them.
+
+The catalog entry of the version before last is dropped; data folders are left
+to the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
+from pyspark.sql.types import StructField, StructType
 
 _FAST_COMMIT = ("mapreduce.fileoutputcommitter.algorithm.version", "2")
 
@@ -46,6 +54,17 @@ class TableName:
         return ".".join(p for p in (self.catalog, self.schema, self.table) if p)
 
 
+@dataclass(frozen=True)
+class StagedMerge:
+    """Merged buckets that are written but not yet part of the table."""
+
+    name: str | TableName
+    rewritten: tuple[int, ...]
+    folders: dict[int, str]
+    rows: DataFrame
+    properties: dict[str, str] = field(default_factory=dict)
+
+
 class Lake:
     """Tables of one deployment: catalog entries plus Parquet folders.
 
@@ -57,8 +76,6 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        # Tables registered on a single existing file (no folder to add to).
-        self._file_tables: set[str] = set()
 
     # -- naming -----------------------------------------------------------
     def _name(self, name: str | TableName) -> TableName:
@@ -80,8 +97,7 @@ class Lake:
 
     # -- catalog ----------------------------------------------------------
     def exists(self, name: str | TableName) -> bool:
-        t = self._name(name)
-        return self.spark.catalog.tableExists(f"`{self.database(t)}`.`{t.table}`")
+        return self.spark.catalog.tableExists(self.ident(name))
 
     def read(self, name: str | TableName) -> DataFrame:
         """Scan a table by name."""
@@ -90,19 +106,44 @@ class Lake:
     def schema(self, name: str | TableName) -> StructType:
         return self.read(name).schema
 
-    def attach(self, name: str | TableName, path: str, fmt: str = "parquet") -> None:
-        """Register existing files as a table without copying them."""
-        self._create_database(name)
-        if not self.exists(name):
-            self.spark.sql(f"CREATE TABLE {self.ident(name)} USING {fmt} LOCATION '{path}'")
-            if path.rstrip("/").endswith(f".{fmt}"):
-                self._file_tables.add(self.ident(name))
+    def properties(self, name: str | TableName) -> dict[str, str]:
+        """What the lake and its jobs noted on the current version."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(name)}").collect()
+        return {r["key"]: r["value"] for r in rows if r["key"].startswith("strata.")}
 
     def _create_database(self, name: str | TableName) -> None:
         db = self.database(name)
         # Databases live under the lake root, not in a local warehouse folder.
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_databases/{db}.db'")
 
+    def _new_version(self, name: str | TableName) -> str:
+        return f"`{self.database(name)}`.`{self._name(name).table}__{uuid.uuid4().hex[:16]}`"
+
+    def _switch(self, name: str | TableName, version: str, properties: dict[str, str]) -> None:
+        """Make ``version`` the table's current one, in one catalog change."""
+        before = self.properties(name) if self.exists(name) else {}
+        noted = {**properties, "strata.version": version}
+        moved = before.get("strata.version", version) != version
+        if moved:
+            noted["strata.previous"] = before["strata.version"]
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in noted.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.ident(name)} TBLPROPERTIES ({listed}) AS SELECT * FROM {version}")
+        if moved and "strata.previous" in before:
+            self.spark.sql(f"DROP TABLE IF EXISTS {before['strata.previous']}")  # external: the entry only
+
+    def attach(self, name: str | TableName, path: str, fmt: str = "parquet") -> None:
+        """Register existing files as a table without copying them."""
+        self._create_database(name)
+        if not self.exists(name):
+            self._attach(name, path, fmt)
+
+    def _attach(self, name: str | TableName, path: str, fmt: str = "parquet") -> None:
+        version = self._new_version(name)
+        self.spark.sql(f"CREATE TABLE {version} USING {fmt} LOCATION '{path}'")
+        # A single file has no folder that could take more files.
+        single = {"strata.single_file": "true"} if path.rstrip("/").endswith(f".{fmt}") else {}
+        self._switch(name, version, single)
+
     def ensure(self, name: str | TableName, schema: StructType) -> bool:
         """Create an empty table if absent; True if it was created."""
         if self.exists(name):
@@ -119,9 +160,10 @@ class Lake:
         current = {f.name for f in self.schema(name).fields}
         added = [f for f in schema.fields if f.name not in current]
         if added:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            self.spark.sql(f"ALTER TABLE {self.ident(name)} ADD COLUMNS ({cols})")
-            self.spark.catalog.refreshTable(self.ident(name))
+            properties = self.properties(name)
+            version = properties["strata.version"]
+            self.spark.sql(f"ALTER TABLE {version} ADD COLUMNS ({_columns(added)})")
+            self._switch(name, version, properties)
         return [f.name for f in added]
 
     def align(self, df: DataFrame, schema: StructType) -> DataFrame:
@@ -129,7 +171,7 @@ class Lake:
         have = set(df.columns)
         return df.select(
             *[
-                (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                (F.col(f"`{f.name}`") if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                 for f in schema.fields
             ]
         )
@@ -143,53 +185,27 @@ class Lake:
         if not self.exists(name):
             self.replace(name, df)
             return
-        if self.ident(name) in self._file_tables:
-            # An attached file cannot take new files: the first append writes
-            # a new version holding the old and the new rows.
+        if "strata.single_file" in self.properties(name):
+            # The first append writes a new version with the old and new rows.
             self.replace(name, self.read(name).unionByName(df, allowMissingColumns=True))
             return
         if evolve:
             self.widen(name, df.schema)
-        target = self.schema(name)
-        self.align(df, target).write.mode("append").insertInto(self.ident(name))
-        self.spark.catalog.refreshTable(self.ident(name))
+        version = self.properties(name)["strata.version"]
+        self.align(df, self.spark.table(version).schema).write.mode("append").insertInto(version)
+        self.spark.catalog.refreshTable(version)
 
     def replace(self, name: str | TableName, df: DataFrame) -> str:
-        """Replace rows and schema atomically.
-
-        The new version is written to a fresh folder first; only after the
-        write succeeds does the catalog entry move to it.
-        """
+        """Replace rows and schema atomically: the new version is written to a
+        fresh folder, and only then does the name move to it."""
+        self._create_database(name)
         loc = self.new_location(name)
-        self._file_tables.discard(self.ident(name))
-        # The folder is new and published only by the catalog switch below,
-        # so the faster task-level commit keeps the replace atomic.
+        # Nothing reads the folder before the switch, so the faster task-level
+        # commit is safe.
         df.write.mode("errorifexists").option(*_FAST_COMMIT).parquet(loc)
-        self._point(name, loc, df.schema)
+        self._attach(name, loc)
         return loc
 
-    def _point(self, name: str | TableName, loc: str, schema: StructType) -> None:
-        if not self.exists(name):
-            self.attach(name, loc)
-            return
-        current = [(f.name, f.dataType) for f in self.schema(name).fields]
-        wanted = [(f.name, f.dataType) for f in schema.fields]
-        if current == wanted:
-            self.spark.sql(f"ALTER TABLE {self.ident(name)} SET LOCATION '{loc}'")
-            self.spark.catalog.refreshTable(self.ident(name))
-        else:
-            if current == wanted[: len(current)]:
-                # Only new columns: the name never stops pointing to a table.
-                added = ", ".join(f"`{n}` {t.simpleString()}" for n, t in wanted[len(current) :])
-                self.spark.sql(f"ALTER TABLE {self.ident(name)} ADD COLUMNS ({added})")
-                self.spark.sql(f"ALTER TABLE {self.ident(name)} SET LOCATION '{loc}'")
-                self.spark.catalog.refreshTable(self.ident(name))
-                return
-            # A different layout: re-register the name on the new folder.
-            # Dropping an external table removes only the catalog entry.
-            self.spark.sql(f"DROP TABLE {self.ident(name)}")
-            self.attach(name, loc)
-
     # -- key-hash buckets ---------------------------------------------------
     BUCKET = "_bucket"
 
@@ -198,60 +214,76 @@ class Lake:
         """The bucket of a row: a hash of its key columns modulo ``buckets``."""
         return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
-    def create_bucketed(self, name: str | TableName, df: DataFrame, keys, buckets: int) -> None:
+    def create_bucketed(self, name: str | TableName, df: DataFrame, keys: Sequence[str], buckets: int) -> None:
         """Write ``df`` as a table partitioned by key-hash bucket, so later
         merges rewrite only the buckets a batch touches."""
         self._create_database(name)
+        folders = self._write_buckets(name, df, keys, buckets)
+        noted = {"strata.buckets": str(buckets), "strata.bucket_keys": ",".join(keys)}
+        self._publish_buckets(name, df.schema, folders, noted)
+
+    def _write_buckets(self, name: str | TableName, df: DataFrame, keys: Sequence[str], buckets: int) -> dict[int, str]:
+        """Write rows by bucket to a new place; gives each bucket's folder."""
         loc = self.new_location(name)
-        (
-            df.withColumn(self.BUCKET, self.bucket_of(keys, buckets))
-            .write.mode("errorifexists")
-            .partitionBy(self.BUCKET)
-            .option("path", loc)
-            .saveAsTable(self.ident(name))
-        )
+        rows = df.withColumn(self.BUCKET, self.bucket_of(keys, buckets)).repartition(self.BUCKET)
+        rows.write.mode("errorifexists").option(*_FAST_COMMIT).partitionBy(self.BUCKET).parquet(loc)
+        return self._folders(self.spark.read.schema(rows.schema).parquet(loc))
+
+    def _folders(self, table: DataFrame) -> dict[int, str]:
+        """The folder of each bucket, from the names of the table's files."""
+        folders = {unquote(file).rsplit("/", 1)[0] for file in table.inputFiles()}
+        return {int(folder.rsplit("=", 1)[1]): folder for folder in folders}
+
+    def _publish_buckets(self, name: str | TableName, schema: StructType, folders: dict[int, str], properties: dict[str, str]) -> None:
+        version = self._new_version(name)
+        columns = [f for f in schema.fields if f.name != self.BUCKET]
         self.spark.sql(
-            f"ALTER TABLE {self.ident(name)} SET TBLPROPERTIES "
-            f"('strata.buckets' = '{buckets}', 'strata.bucket_keys' = '{','.join(keys)}')"
+            f"CREATE TABLE {version} ({_columns(columns)}, `{self.BUCKET}` int) USING parquet "
+            f"PARTITIONED BY (`{self.BUCKET}`) LOCATION '{self.new_location(name)}'"
         )
+        if folders:
+            parts = " ".join(f"PARTITION (`{self.BUCKET}` = {b}) LOCATION '{folder}'" for b, folder in sorted(folders.items()))
+            self.spark.sql(f"ALTER TABLE {version} ADD {parts}")
+        self._switch(name, version, properties)
 
     def bucket_spec(self, name: str | TableName) -> tuple[int, list[str]] | None:
         """(bucket count, key columns) of a bucketed table, else None."""
-        if self.BUCKET not in self.schema(name).fieldNames():
+        properties = self.properties(name)
+        if "strata.buckets" not in properties:
             return None
-        props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(name)}").collect()}
-        return int(props["strata.buckets"]), props["strata.bucket_keys"].split(",")
-
-    def merge_buckets(self, name: str | TableName, batch: DataFrame, keys, buckets: int, merge) -> int:
-        """Merge ``batch`` into a bucketed table, rewriting only the touched
-        buckets: ``merge(stored_rows, batch)`` gives the new rows of those
-        buckets, which replace them by dynamic partition overwrite. Returns
-        the number of buckets rewritten.
-
-        Buckets are replaced one by one at commit, so a failure can leave
-        some replaced; the merges used here are idempotent, so running the
-        same batch again repairs the table.
+        return int(properties["strata.buckets"]), properties["strata.bucket_keys"].split(",")
+
+    def stage_merge(
+        self, name: str | TableName, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> StagedMerge:
+        """Merge ``batch`` into a bucketed table without showing it yet.
+
+        Only the buckets that hold the batch's keys are read and written:
+        ``merge(stored_rows, batch)`` gives their new rows.
         """
-        keyed = batch.withColumn(self.BUCKET, self.bucket_of(keys, buckets))
-        touched = [r[0] for r in keyed.select(self.BUCKET).distinct().collect()]
-        if not touched:
-            return 0
-        self.widen(name, batch.schema)
+        buckets, keys = self.bucket_spec(name)
+        touched = sorted(r[0] for r in batch.select(self.bucket_of(keys, buckets)).distinct().collect())
         stored = self.read(name).filter(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
-        merged = merge(stored, batch).withColumn(self.BUCKET, self.bucket_of(keys, buckets))
-        # Cut the lineage from the files about to be replaced.
-        merged = merged.checkpoint(eager=True)
-        target = self.schema(name)
-        # insertInto takes the overwrite mode from the session; scope it.
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            self.align(merged, target).write.insertInto(self.ident(name), overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
-        self.spark.catalog.refreshTable(self.ident(name))
-        return len(touched)
+        merged = merge(stored, batch)
+        written = self._write_buckets(name, merged, keys, buckets) if touched else {}
+        rows = self.spark.read.schema(merged.schema).parquet(*written.values()) if written else merged.limit(0)
+        return StagedMerge(name, tuple(touched), written, rows)
+
+    def publish(self, staged: StagedMerge, **noted: str) -> None:
+        """Show a staged merge: all its buckets change in one step. ``noted``
+        properties stay on the table until they are given anew."""
+        properties = self.properties(staged.name)
+        keep = {b: f for b, f in self._folders(self.read(staged.name)).items() if b not in staged.rewritten}
+        properties |= {f"strata.{key}": value for key, value in noted.items()}
+        self._publish_buckets(staged.name, staged.rows.schema, {**keep, **staged.folders}, properties)
+
+    def merge_buckets(self, name: str | TableName, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Merge ``batch`` at once (see :meth:`stage_merge`); gives the number
+        of buckets rewritten. Without any, the table stays as it is."""
+        staged = self.stage_merge(name, batch, merge)
+        if staged.rewritten:
+            self.publish(staged)
+        return len(staged.rewritten)
 
     def write(self, name: str | TableName, df: DataFrame, mode: str) -> None:
         """Write with a configured save mode."""
@@ -261,3 +293,13 @@ class Lake:
             self.replace(name, df)
         else:
             raise ValueError(f"unsupported write mode {mode!r}; use 'append' or 'overwrite'")
+
+
+def buckets_for(rows: int, rows_per_bucket: int = 1_000_000, headroom: float = 4.0) -> int:
+    """Buckets for a table expected to grow ``headroom`` times: about
+    ``rows_per_bucket`` rows each, so a merge rewrites files of a useful size."""
+    return max(1, math.ceil(rows * headroom / rows_per_bucket))
+
+
+def _columns(fields: Sequence[StructField]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)

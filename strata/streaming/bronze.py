@@ -3,68 +3,35 @@
 New files under the landing folder are read once each (the file source
 records processed files in its checkpoint), tagged with lineage and
 written per micro-batch. A stop and restart from the checkpoint neither
-skips nor repeats files.
+skips nor repeats files. Columns go by name, as in a batch load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from strata.schema import LANDING_INDEX_COLUMN
-from strata.sources.files import (
-    STAT_SCHEMA,
-    CSV_READ_OPTIONS,
-    decoded_path,
-    relative_path,
-    root_uri,
-    stat_files,
-    landing_schema,
-    rename_columns,
-)
 from strata.session import ship_library
+from strata.sources.files import with_precise_times
+from strata.sources.landing import read_files, stored_list, with_lineage
 from strata.streaming.sinks import read_batches, write_batch
 
+_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-def landing_stream(
-    spark: SparkSession, folder: str, schema: StructType, fmt: str = "csv", max_files_per_trigger: int = 256
-) -> DataFrame:
-    """New files of a landing folder as a stream, with their file metadata."""
-    reader = (
-        spark.readStream.format(fmt)
-        .schema(landing_schema(schema) if fmt == "csv" else schema)
+
+def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 256) -> DataFrame:
+    """The new files of a landing folder as a stream: path and modification
+    time. Their contents are not read here."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "modificationTime")
     )
-    if fmt == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS)
-    df = reader.load(folder)
-    df = rename_columns(df, {LANDING_INDEX_COLUMN: "id"})
-    return df.withColumn("_file_uri", F.col("_metadata.file_path")).withColumn(
-        "_file_ts", F.col("_metadata.file_modification_time")
-    )
-
-
-def tag_lineage(batch: DataFrame, root: str) -> DataFrame:
-    """Lineage for one micro-batch: one small stat per file, broadcast (a
-    micro-batch holds at most ``maxFilesPerTrigger`` files)."""
-    base = root_uri(root)
-    files = (
-        batch.groupBy("_file_uri")
-        .agg(F.max("_file_ts").alias("file_ts"))
-        .select(
-            F.col("_file_uri").alias("file_path"),
-            relative_path(decoded_path(F.col("_file_uri")), base).alias("source_file"),
-            "file_ts",
-        )
-        .mapInPandas(stat_files, STAT_SCHEMA)
-    )
-    out = batch.join(F.broadcast(files), batch["_file_uri"] == files["file_path"], "left")
-    cols = [c for c in batch.columns if not c.startswith("_file")]
-    return out.select(*cols, F.col("file_ts").alias("ingestion_ts"), F.col("source_file"))
 
 
 def start_bronze_ingest(
@@ -83,10 +50,12 @@ def start_bronze_ingest(
     landed and stops (scheduled runs); otherwise it polls every
     ``processing_time``."""
     ship_library(spark)
-    stream = landing_stream(spark, landing_folder, schema, fmt, max_files_per_trigger)
+    stream = landing_stream(spark, landing_folder, max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(tag_lineage(batch, root), sink, batch_id)
+        files = stored_list(with_precise_times(batch, root))
+        paths = [r["path"] for r in files.select("path").collect()]
+        write_batch(with_lineage(read_files(spark, fmt, paths, schema), files, len(paths)), sink, batch_id)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

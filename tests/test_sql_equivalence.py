@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from strata.plans import faults, refinement, reports, training
+from strata.plans import faults, history, refinement, reports, training
 from strata.plans.common import load
 
 CASES = [
@@ -38,6 +38,7 @@ CASES = [
     (faults.inject_late_events, faults.INJECT_LATE_EVENTS_SQL),
     (refinement.advance_watermark, refinement.ADVANCE_WATERMARK_SQL),
     (refinement.seed_watermarks, refinement.SEED_WATERMARKS_SQL),
+    (history.silver_history, history.SILVER_HISTORY_SQL),
 ]
 
 
@@ -68,8 +69,10 @@ RANKED = ["trans_num", "event_ts", "amt", "merchant", "category", "is_fraud"]
     [
         (refinement.silver_refine_increment, refinement.SILVER_REFINE_INCREMENT_RANKED_SQL),
         (refinement.silver_refine_newer_by, refinement.SILVER_REFINE_NEWER_BY_RANKED_SQL),
+        (refinement.silver_refine_bucketed, refinement.SILVER_REFINE_INCREMENT_RANKED_SQL),
+        (refinement.silver_merge_touched_buckets, refinement.SILVER_REFINE_NEWER_BY_RANKED_SQL),
     ],
-    ids=["increment", "newer_by"],
+    ids=["increment", "newer_by", "bucketed", "touched_buckets"],
 )
 def test_refinement_matches_sql_on_ranking_columns(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
