@@ -23,8 +23,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings of the text jobs. Texts vary in length by orders of
-    magnitude, so batches sent to Python are bounded by bytes, not only rows."""
+    magnitude, so batches sent to Python are bounded by bytes, not only rows.
+    Jobs of many steps write each step's result, so its shuffle files go when
+    the step ends and don't add up on the executors' disks."""
     prepare_session(spark)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     return spark
 
