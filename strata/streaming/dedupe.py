@@ -22,10 +22,25 @@ from strata.streaming.sinks import read_batches, write_batch
 
 
 def start_first_seen(
-    stream: DataFrame, sink: str, checkpoint: str, key: str = "trans_num", available_now: bool = True
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    key: str = "trans_num",
+    available_now: bool = True,
+    forget_after: str | None = None,
+    arrival: str = "ingestion_ts",
 ) -> StreamingQuery:
-    """Pass on the first arrival of each (non-NULL) key."""
-    firsts = stream.filter(F.col(key).isNotNull()).dropDuplicates([key])
+    """Pass on the first arrival of each (non-NULL) key.
+
+    Keys are remembered forever. With ``forget_after`` (such as ``"30 days"``)
+    a key leaves the state once the stream's ``arrival`` times are that far past
+    it, which bounds the state; a copy that comes later still passes again.
+    """
+    keyed = stream.filter(F.col(key).isNotNull())
+    if forget_after:
+        firsts = keyed.withWatermark(arrival, forget_after).dropDuplicatesWithinWatermark([key])
+    else:
+        firsts = keyed.dropDuplicates([key])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)

@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -36,9 +36,17 @@ DELTA_SCHEMA = (
     + ", ".join(f"d_famt_{p} long" for p in _PARTS)
     + ", d_famt double"
 )
-_SUM_COLS = ["d_rows", "d_fraud", "d_fraud_n"] + [f"d_amt_{p}" for p in _PARTS] + ["d_amt"] + [
-    f"d_famt_{p}" for p in _PARTS
-] + ["d_famt"]
+#: Magnitudes summed apart: from, below, type. Only amounts past any real one
+#: are summed as doubles.
+_TIERS = {
+    "tiny": (0.0, 1e-9, "double"),
+    "small": (1e-9, 1e9, "decimal(38,18)"),
+    "large": (1e9, 1e20, "decimal(38,7)"),
+    "huge": (1e20, math.inf, "double"),
+}
+_SUM_COLS = ["d_rows", "d_fraud", "d_fraud_n"] + [
+    f"{amount}_{part}" for amount in ("d_amt", "d_famt") for part in (*_PARTS, *_TIERS)
+]
 
 
 def _rank(row) -> tuple:
@@ -149,9 +157,20 @@ def winner_deltas(stream: DataFrame, key: str = "trans_num") -> DataFrame:
     )
 
 
+def exact_amounts(name: str) -> dict[str, Column]:
+    """Column ``name`` split by magnitude, each part in a type whose sums lose
+    nothing, so that taking back an amount leaves what was there before it."""
+    size = F.abs(name)
+    return {
+        f"{name}_{tier}": F.when((size >= low) & (size < high), F.col(name)).otherwise(F.lit(0.0)).cast(kind)
+        for tier, (low, high, kind) in _TIERS.items()
+    }
+
+
 def fold(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     """New accumulators: previous plus this batch's summed deltas."""
     keys = ["merchant", "category"]
+    deltas = deltas.withColumns(exact_amounts("d_amt") | exact_amounts("d_famt"))
     summed = deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUM_COLS])
     if previous is None:
         return summed
@@ -161,7 +180,7 @@ def fold(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 def _amount(prefix: str):
     n, nan, pinf, ninf = (F.col(f"{prefix}_{p}") for p in _PARTS)
-    total = F.col(prefix)
+    total = sum(F.col(f"{prefix}_{tier}").cast("double") for tier in reversed(_TIERS))
     return (
         F.when(n <= 0, F.lit(None).cast("double"))
         .when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
