@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import shared_root
 
 
+def with_running_totals(counts: DataFrame, group: str, value: str, sums: Sequence[str], descending: bool = False) -> DataFrame:
+    """Adds ``<name>_upto`` for each of ``sums``: its total over the rows of the
+    group with the same or an earlier ``value``. ``counts`` has one row per
+    group and value.
+
+    Rows are dealt to ranges of values. The totals of earlier ranges are added
+    to the running sums within each, so no task sorts a whole group.
+    """
+    shared_root(counts.sparkSession)
+    order = F.desc(value) if descending else F.asc(value)
+    ranged = counts.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(group, "_range").agg(*[F.sum(c).alias(c) for c in sums])  # one row per range
+    offsets = totals.select(group, "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in sums])
+    within = Window.partitionBy(group, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    upto = [(F.col(f"_{c}_before") + F.sum(c).over(within)).alias(f"{c}_upto") for c in sums]
+    return ranged.join(F.broadcast(offsets), [group, "_range"]).select(*counts.columns, *upto)
+
+
 def ranking_quality(scored: DataFrame, group: str, score: str, label: str) -> DataFrame:
     """Per ``group``: ``rows``, ``positives`` (label 1), ``roc_auc`` and
     ``average_precision``. Rows without a score are left out.
@@ -17,25 +38,15 @@ def ranking_quality(scored: DataFrame, group: str, score: str, label: str) -> Da
     ``average_precision`` is the precision among rows that score as high or
     higher, averaged over the positives. Either is NULL where undefined.
 
-    Rows are counted per distinct score. These counts are dealt to ranges of
-    scores, and the totals of higher ranges are added to the running counts
-    within each, so no task sorts a whole group.
+    Rows are counted per distinct score first (see :func:`with_running_totals`).
     """
-    shared_root(scored.sparkSession)
     positive = F.col(label) == 1
     counts = (
         scored.filter(F.col(score).isNotNull() & ~F.isnan(score))
         .groupBy(group, score)
         .agg(F.count_if(positive).alias("p"), F.count_if(~F.coalesce(positive, F.lit(False))).alias("o"))
     )
-    ranged = counts.repartitionByRange(group, F.desc(score)).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
-    above = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy(group, "_range").agg(F.sum("p").alias("p"), F.sum("o").alias("o"))  # one row per range
-    offsets = totals.select(group, "_range", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"_{c}_above") for c in "po"])
-    within = Window.partitionBy(group, "_range").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
-    running = ranged.join(F.broadcast(offsets), [group, "_range"]).select(
-        group, "p", "o", *[(F.col(f"_{c}_above") + F.sum(c).over(within)).alias(f"{c}_upto") for c in "po"]
-    )
+    running = with_running_totals(counts, group, score, ("p", "o"), descending=True)
     # Twice the pairs in order, so that halves stay whole numbers.
     ordered = F.col("o").cast("decimal(19,0)") * (2 * F.col("p_upto") - F.col("p")).cast("decimal(19,0)")
     precision = F.col("p") * (F.col("p_upto") / (F.col("p_upto") + F.col("o_upto")))

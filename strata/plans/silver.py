@@ -33,6 +33,8 @@ from strata.schema import INGESTION_TS, REQUIRED_COLUMNS, SILVER_TS
 from strata.session import scratch_dir, shared_root
 from strata.sources.tables import Lake
 
+#: Columns that decide between rows with equal event time and amount.
+TIE_BREAK = ("merchant", "category", "is_fraud")
 DEFAULT_STATE_TABLE = "lake.control.watermarks"
 EPOCH_UTC = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -80,11 +82,12 @@ def winners(
     event_ts: str = "event_ts",
     required: Sequence[str] = REQUIRED_COLUMNS,
     audit_ts: dt.datetime | None = None,
+    tie_break: Sequence[str] = TIE_BREAK,
 ) -> DataFrame:
     """Valid rows (required columns and keys present) reduced to the
     winning row per key, stamped with the refinement time."""
     need = list(dict.fromkeys([*required, *keys]))
-    best = latest_per_key(require_not_null(increment, need), keys, event_ts)
+    best = latest_per_key(require_not_null(increment, need), keys, event_ts, tie_break=tie_break)
     return with_audit_ts(best, SILVER_TS, audit_ts)
 
 
@@ -104,6 +107,7 @@ def refine(
     only_ingestion_ts: dt.datetime | None = None,
     quarantine_table: str | None = None,
     upto: dt.datetime | None = None,
+    tie_break: Sequence[str] = TIE_BREAK,
 ) -> RefineResult:
     """One incremental run of a pipeline, over rows landed by ``upto`` if given.
 
@@ -134,7 +138,7 @@ def refine(
     # The merge reads the batch twice (its keys and its rows); checkpointing
     # it in the shared folder computes the deduplication once.
     shared_root(spark)
-    batch = winners(increment, spec.keys, spec.event_ts, required, audit).checkpoint(eager=True)
+    batch = winners(increment, spec.keys, spec.event_ts, required, audit, tie_break).checkpoint(eager=True)
     if not lake.exists(spec.target):
         lake.ensure(spec.target, batch.schema)
 

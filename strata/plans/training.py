@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from strata.operators import features as feat
 from strata.operators import mlp
 from strata.operators.quality import filter_valid_ranges as keep_valid_ranges
+from strata.operators.behaviour import with_card_behaviour
+from strata.operators.drift import monthly_drift
 from strata.operators.ranking import ranking_quality
 from strata.plans.common import load, prepare, staged_lake
+from strata.plans.refinement import SILVER, refreshed_lake
+from strata.plans.silver import TIE_BREAK, winners
 from strata.schema import FEATURES, LABEL
 from strata.session import scratch_dir, shared_root
 from strata.sources.files import read_csv, write_csv
@@ -219,6 +223,43 @@ def train_fraud_classifier_train_scaler(spark: SparkSession, folder: str) -> Dat
     return train_classifier(spark, _silver(spark, folder), fit_on="train").history
 
 
+def retrain_and_select_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh silver with new bronze rows, retrain on it, and keep whichever of
+    the stored and the retrained model has the lower loss on the latest fifth
+    of the transactions. The chosen bundle becomes the current model table."""
+    lake = refreshed_lake(spark, folder, "retrain", tie_break=(*TIE_BREAK, *[f for f in FEATURES if f != "amt"]))
+    silver = lake.read(SILVER)
+    run = train_classifier(spark, silver)
+    models = {"stored": mlp.model_from_table(load(spark, folder, "model_params")), "retrained": run.model}
+    split = split_rows(silver).select("split", "label", *FEATURES)
+    scored = split.filter(F.col("split") == "validation")
+    for name, model in models.items():
+        scored = mlp.score(scored, model, logit=name, probability=None)
+    losses = [F.avg(mlp.weighted_log_loss(name, "label", run.pos_weight)).alias(name) for name in models]
+    measured = scored.agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("positives"), *losses).first()
+    train_rows = split.filter(F.col("split") == "train").count()
+    best = "retrained" if measured["retrained"] < measured["stored"] else "stored"
+    lake.replace("lake.ml.current_model", mlp.bundle_frame(spark, models[best]))
+    rows = [(name, train_rows, measured["rows"], measured["positives"], measured[name], name == best) for name in models]
+    columns = "model string, train_rows long, validation_rows long, positives long, val_loss double, selected boolean"
+    return spark.createDataFrame(rows, columns)
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of newly landed transactions has moved, by month,
+    from the silver rows that the model was trained on."""
+    silver = keep_valid_ranges(_silver(spark, folder))
+    tie_break = (*TIE_BREAK, *[f for f in FEATURES if f != "amt"])
+    newest = winners(load(spark, folder, "txn_bronze"), ("trans_num",), tie_break=tie_break)
+    return monthly_drift(silver, keep_valid_ranges(newest), FEATURES)
+
+
+def card_behaviour_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver transactions with their card's recent behaviour."""
+    return with_card_behaviour(_silver(spark, folder)).select(
+        "trans_num", "cc_num", "event_ts", "amt", "txns_24h", "amount_24h", "txns_7d", "amount_7d", "seconds_since_previous", "new_merchant"
+    )
+
 
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the jobs return (tables registered as views under their names).
@@ -276,3 +317,39 @@ FROM s GROUP BY feature
 """
 
 EXPORT_SILVER_CSV_SQL = "SELECT * FROM txn_silver"
+
+CARD_BEHAVIOUR_FEATURES_SQL = """
+SELECT trans_num, cc_num, event_ts, amt, count(*) OVER d AS txns_24h, coalesce(sum(amt) OVER d, 0) AS amount_24h,
+       count(*) OVER w AS txns_7d, coalesce(sum(amt) OVER w, 0) AS amount_7d,
+       (epoch_us(event_ts) - max(epoch_us(event_ts)) OVER e) // 1000000 AS seconds_since_previous,
+       min(event_ts) OVER (PARTITION BY cc_num, merchant) = event_ts AS new_merchant
+FROM txn_silver WHERE cc_num IS NOT NULL AND event_ts IS NOT NULL
+WINDOW d AS (PARTITION BY cc_num ORDER BY epoch_us(event_ts) RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING),
+       w AS (PARTITION BY cc_num ORDER BY epoch_us(event_ts) RANGE BETWEEN 604800000000 PRECEDING AND 1 PRECEDING),
+       e AS (PARTITION BY cc_num ORDER BY epoch_us(event_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+_VALUES_SQL = "unnest([{}]) AS feature, unnest([{}]) AS value".format(
+    ", ".join(f"'{f}'" for f in FEATURES), ", ".join(f"CAST({f} AS DOUBLE)" for f in FEATURES)
+)
+
+FEATURE_DRIFT_BY_MONTH_SQL = f"""
+WITH n AS (SELECT * FROM (
+       SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY event_ts DESC NULLS LAST, amt NULLS LAST, merchant, category,
+                is_fraud NULLS LAST, lat NULLS LAST, long NULLS LAST, city_pop NULLS LAST, unix_time NULLS LAST,
+                merch_lat NULLS LAST, merch_long NULLS LAST) AS rn
+       FROM txn_bronze WHERE id IS NOT NULL AND merchant IS NOT NULL AND category IS NOT NULL AND trans_num IS NOT NULL) WHERE rn = 1),
+     b AS (SELECT {_VALUES_SQL} FROM ({USABLE_SILVER_SQL})),
+     c AS (SELECT CAST(date_trunc('month', event_ts) AS DATE) AS month, {_VALUES_SQL}
+           FROM ({USABLE_SILVER_SQL.replace("txn_silver", "n")}) WHERE CAST(amt AS VARCHAR) <> 'nan'),  -- DuckDB skips isnan() after a window
+     e AS (SELECT feature, quantile_disc(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
+           FROM b GROUP BY 1),
+     bins AS (SELECT unnest(range(10)) AS bin),
+     q AS (SELECT feature, bin, greatest(count(*) FILTER (len(list_filter(edges, lambda x: x < value)) = bin) / count(*), 0.0001) AS q
+           FROM b JOIN e USING (feature), bins GROUP BY 1, 2),
+     p AS (SELECT month, feature, bin, count(*) AS rows, avg(value) AS mean,
+                  greatest(count(*) FILTER (len(list_filter(edges, lambda x: x < value)) = bin) / count(*), 0.0001) AS p
+           FROM c JOIN e USING (feature), bins GROUP BY 1, 2, 3)
+SELECT month, feature, any_value(rows)::BIGINT AS rows, any_value(mean) AS mean, sum((p - q) * ln(p / q)) AS psi
+FROM p JOIN q USING (feature, bin) GROUP BY 1, 2
+"""

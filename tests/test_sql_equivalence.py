@@ -38,6 +38,8 @@ CASES = [
     (faults.inject_late_events, faults.INJECT_LATE_EVENTS_SQL),
     (refinement.advance_watermark, refinement.ADVANCE_WATERMARK_SQL),
     (refinement.seed_watermarks, refinement.SEED_WATERMARKS_SQL),
+    (training.card_behaviour_features, training.CARD_BEHAVIOUR_FEATURES_SQL),
+    (training.feature_drift_by_month, training.FEATURE_DRIFT_BY_MONTH_SQL),
     (history.silver_history, history.SILVER_HISTORY_SQL),
 ]
 
