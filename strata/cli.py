@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import configs, faults, gold, refinement, reports, training
+from strata.plans import configs, faults, gold, history, refinement, removal, reports, training
 from strata.session import build_session
 
-_MODULES = (reports, refinement, gold, training, faults, configs)
+_MODULES = (reports, refinement, history, removal, gold, training, faults, configs)
 # Jobs whose function name differs from the job name.
 _RENAMED = {"latest_per_key_job": "latest_per_key", "read_increment_job": "read_increment"}
 

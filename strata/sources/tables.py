@@ -14,7 +14,7 @@ are never disturbed by writes:
   read NULL for them.
 
 The catalog entry of the version before last is dropped; data folders are left
-to the storage's own retention rules.
+to the storage's own retention rules, unless rows must not survive (``rewrite``).
 """
 
 from __future__ import annotations
@@ -76,6 +76,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._made: dict[str, list[str]] = {}  # folders this object gave to each table
 
     # -- naming -----------------------------------------------------------
     def _name(self, name: str | TableName) -> TableName:
@@ -93,7 +94,9 @@ class Lake:
     def new_location(self, name: str | TableName) -> str:
         t = self._name(name)
         folder = "/".join(p for p in (t.catalog, t.schema, t.table) if p)
-        return f"{self.root}/{folder}/v-{uuid.uuid4().hex[:16]}"
+        location = f"{self.root}/{folder}/v-{uuid.uuid4().hex[:16]}"
+        self._made.setdefault(str(t), []).append(location)
+        return location
 
     # -- catalog ----------------------------------------------------------
     def exists(self, name: str | TableName) -> bool:
@@ -206,6 +209,25 @@ class Lake:
         self._attach(name, loc)
         return loc
 
+    def rewrite(self, name: str | TableName, df: DataFrame) -> None:
+        """Replace all rows, keep the layout, and leave no way back: earlier
+        versions lose their catalog entries, and their folders are deleted if
+        this object wrote them. Folders written by others stay."""
+        before, spec = self.properties(name), self.bucket_spec(name)
+        superseded = list(self._made.pop(str(self._name(name)), []))
+        if spec:
+            self.create_bucketed(name, df.drop(self.BUCKET), spec[1], spec[0])
+        else:
+            self.replace(name, df)
+        now = self.properties(name)
+        previous = now.pop("strata.previous")
+        noted = {k: v for k, v in before.items() if k not in ("strata.version", "strata.previous", "strata.single_file")}
+        self._switch(name, now["strata.version"], noted | now)
+        self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
+        for folder in superseded:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
     # -- key-hash buckets ---------------------------------------------------
     BUCKET = "_bucket"
 
