@@ -4,7 +4,8 @@ Runs of three words of every known notice are hashed and thinned by winnowing;
 the fingerprints form an inverted index. A text's hits in that index name a
 notice and roughly where it begins. Only there are the notice's words aligned
 with the text's, within a narrow band of shifts, which gives the share of the
-notice that is present and the exact span.
+notice that is present and the exact span. Short notices of related licenses
+differ in a word or a version number; these must agree exactly.
 """
 
 from __future__ import annotations
@@ -67,6 +68,17 @@ GRAM, WINDOW = 3, 3
 _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-/:;<=>?@[\\]^_`{|}~." else b for b in range(256)).lower()
 
 
+#: Words that tell related licenses apart: their kind, conditions and version.
+TELLING = "lesser affero nc nd sa noncommercial noderivatives noderivs sharealike 1 2 3 4 v1 v2 v3 v4"
+#: Longer notices are told apart by their text; theirs also holds other numbers.
+SHORT = 150
+_TELLING_CODES = word_codes(TELLING.encode())[0]
+
+
+def telling_words(words: np.ndarray) -> list[int]:
+    return np.sort(words[np.isin(words, _TELLING_CODES)]).tolist()
+
+
 def winnowed(grams: np.ndarray) -> np.ndarray:
     """Positions of the smallest code in each run of ``WINDOW`` codes."""
     if len(grams) <= WINDOW:
@@ -124,7 +136,8 @@ class NoticeIndex:
                 if in_common(self.bags[number], words[around][free[around]]) < need:
                     continue  # too few of its words are there, in any order
                 matched, first, end = aligned(notice, words, shift, band)
-                if matched >= need:
+                told = len(notice) > SHORT or telling_words(notice) == telling_words(words[first : end + 1])
+                if matched >= need and told:
                     free[first : end + 1] = False
                     found.append((matched, self.names[number], int(starts[first]), int(starts[end] + lengths[end]), matched / len(notice)))
         kept: list[tuple[str, int, int, float]] = []

@@ -6,7 +6,8 @@ is made up of windows inside it, which are repeated with it: those that start
 in it reach all but its last few words, and the one up to its end holds these.
 So hashes of all windows find every repeated line, whichever earlier document
 holds it and however long its neighbours are. The first copy of every passage
-stays.
+stays. Within a document a copy counts as later only from the first one's end
+on: of equal lines in a row, as many stay as make up one window.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.text import word_count
+from strata.llm.text import packed, unpacked, word_count
 from strata.session import scratch_dir
 
 
@@ -58,19 +59,21 @@ def repeated_runs(documents: DataFrame, min_words: int = 50, text: str = "text")
     ``next_line``, the next one with words. Runs of one document may overlap;
     together they hold every repeated line.
 
-    Earlier means a smaller doc_id (null first), then an earlier line.
+    Earlier means a smaller doc_id (null first), then lines before these.
     """
     folder = scratch_dir(documents.sparkSession, "line-dedup")
     _windows(documents, min_words, text).write.parquet(f"{folder}/windows")
     windows = documents.sparkSession.read.parquet(f"{folder}/windows")
-    place = F.struct("doc_id", "text_hash", "first_line")
+    place = F.struct("doc_id", "text_hash", "first_line", "last_line")
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    overlaps = same_text & (F.col("first_line") <= F.col("first.last_line"))
     first = (
         windows.groupBy("passage")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .filter("first <> last")
         .select("passage", "first")
     )
-    return windows.join(first, "passage").filter(place > F.col("first")).drop("passage", "first")
+    return windows.join(first, "passage").filter((place > F.col("first")) & ~overlaps).drop("passage", "first")
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = 50, text: str = "text") -> DataFrame:
@@ -95,13 +98,14 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50, text: str
     lines = F.split(text, "\n")
     pieces = F.transform("_kept", lambda piece: F.slice("_lines", piece["at"], piece["lines"]))
     rest = F.slice("_lines", F.col("_last") + 2, F.size("_lines"))
-    return (
-        documents.drop("removed_lines")
+    cleaned = (
+        packed(documents, "doc_id", text)
         .withColumn("_hash", F.xxhash64(text))
         .join(edits, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash")), "left")
         .withColumn("_lines", F.when(F.col("_last").isNotNull(), lines))
         .withColumn("_left", F.concat(F.flatten(pieces), rest))
         .withColumn(text, F.when(F.col("_last").isNull(), F.col(text)).otherwise(F.array_join("_left", "\n")))
         .withColumn("removed_lines", F.when(F.col("_last").isNull(), 0).otherwise(F.size("_lines") - F.size("_left")))
-        .drop("_hash", "_doc_id", "_text_hash", "_kept", "_last", "_lines", "_left")
     )
+    names = [name for name in documents.columns if name != "removed_lines"] + ["removed_lines"]
+    return unpacked(cleaned, names, {name: F.col(name) for name in ("doc_id", text, "removed_lines")})

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.text import packed, unpacked
+
 #: Documents aimed at per hash range.
 RANGE_ROWS = 20_000
 
@@ -124,6 +126,7 @@ def mixed_documents(
     """The mix itself: each document as often as ``mixed_sources`` takes it."""
     taken = mixed_sources(documents, size, weights, share, repeats).filter("copies > 0")
     taken = taken.select("doc_id", "source", "text_hash", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy"))
-    hashed = documents.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "source", "text_hash"])
+    plain = ("doc_id", "source", "text")
+    hashed = packed(documents, *plain).withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "source", "text_hash"])
     same = [F.col(f"d.{key}").eqNullSafe(F.col(f"t.{key}")) for key in ("doc_id", "source", "text_hash")]
-    return hashed.alias("d").join(taken.alias("t"), same).select(*[f"d.`{name}`" for name in documents.columns])
+    return unpacked(hashed.alias("d").join(taken.alias("t"), same), documents.columns, {name: F.col(f"d.{name}") for name in plain})

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from strata.llm.components import components
-from strata.llm.text import mixed, shingle_codes, texts, word_codes
+from strata.llm.text import mixed, packed, shingle_codes, texts, unpacked, word_codes
 from strata.session import scratch_dir
 
 #: A list of ids up to this many rows (16 MB) is broadcast; a longer one is
@@ -269,6 +269,7 @@ def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int =
     """One document of each group, the one with the smallest doc_id. Rows with
     equal doc_id and text count as one document."""
     kept = near_duplicates(documents, words, percent).filter("first").select("doc_id", F.col("text_hash").alias("_hash")).distinct()
-    hashed = documents.withColumn("_hash", F.xxhash64("text")).alias("d")
+    hashed = packed(documents, "doc_id", "text").withColumn("_hash", F.xxhash64("text")).alias("d")
     same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._hash") == F.col("k._hash"))
-    return hashed.join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    rows = hashed.join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return unpacked(rows, documents.columns, {"doc_id": F.col("doc_id"), "text": F.col("text")})

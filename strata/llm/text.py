@@ -7,11 +7,11 @@ exactly these. A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -32,6 +32,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def packed(rows: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns as they are and all others in the struct ``others``,
+    where their names cannot clash with those a job adds."""
+    others = [F.col(f"`{name}`").alias(name) for name in rows.columns if name not in used]
+    return rows.select(*used, F.struct(*others).alias("others"))
+
+
+def unpacked(rows: DataFrame, names: Sequence[str], given: Mapping[str, Column]) -> DataFrame:
+    """Columns ``names`` of packed rows: the ``given`` ones, and the others as they were."""
+    return rows.select(*[given.get(name, F.col("others").getField(name)).alias(name) for name in names])
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a native expression; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -55,13 +55,32 @@ def test_line_dedup_equals_a_search_of_all_runs(spark):
             for b in range(a, len(worded)):
                 run = tuple(lines[i] for i in worded[a : b + 1])
                 if sum(len(line.split()) for line in run) >= 8:
-                    runs.append((doc_id, worded[a], worded[b], first.setdefault(run, (doc_id, worded[a]))))
+                    runs.append((doc_id, worded[a], worded[b], first.setdefault(run, (doc_id, worded[b]))))
     gone = {(doc_id, i) for doc_id, a, b, place in runs if (doc_id, a) > place for i in range(a, b + 1)}
     rows = [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)]
     for r in line_dedup.without_repeated_lines(documents(spark, rows), min_words=8).collect():
         assert [x for x in r.text.split("\n") if x] == [x for i, x in enumerate(texts[r.doc_id]) if x and (r.doc_id, i) not in gone]
 
 
+def test_line_dedup_keeps_one_window_of_equal_lines(spark):
+    line = "w " * 19 + "w"
+    rows = [(1, "\n".join([line] * 9)), (2, "\n".join([PASSAGES[0], line, PASSAGES[0]])), (3, "\n".join([line] * 4))]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: "\n".join([line] * 3), 2: f"{PASSAGES[0]}\n{line}", 3: ""}
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    rows = [(1, PASSAGES[0]), (2, PASSAGES[0] + "\nown words"), (3, None), (3, None)]
+    names = ["_hash", "removed_lines", "others", "text_hash", "a.b", "_lines", "copies", "first", "code"]
+    docs = documents(spark, rows).select("doc_id", *[F.lit(name).alias(name) for name in names], "text", F.lit("s").alias("source"))
+    for stage in (corpus_pipeline.drop_repeated_passages, corpus_pipeline.keep_one_of_each_group, corpus_pipeline.mix_by_source):
+        for given in (docs, docs.limit(0)):
+            kept = stage(spark, given, "")
+            assert kept.columns == docs.columns
+            assert all(list(r)[1:-2] == names for r in kept.collect())
+        assert stage(spark, docs, "").filter("doc_id = 1").count() >= 1
+
+
 def test_documents_without_words_after_deletion_go(spark):
     rows = [(1, PASSAGES[0]), (2, "\n\n" + PASSAGES[0] + "\n\t\n"), (3, PASSAGES[0] + "\nown"), (4, "\n")]
     kept = corpus_pipeline.drop_repeated_passages(spark, documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")), "")
@@ -142,6 +161,22 @@ def test_full_license_texts_and_related_headers():
         assert [n[0] for n in index.scan(library.encode(), 0.8)] == [name]
 
 
+def test_related_licenses_are_not_mixed_up():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": [],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under CC BY-ND 4.0.": [],
+        "Licensed under CC BY-NC-SA 4.0.": [],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": [],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-long"],
+    }
+    for text, names in texts.items():
+        for around in ("{}", "Version 3 of 2 books. {} See page 4."):
+            assert [n[0] for n in index.scan(around.format(text).encode(), 0.8)] == names, text
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), "w " * rng.randrange(40)) for i in range(3000)] + [(1, "a", None)]
