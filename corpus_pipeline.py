@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import boosting, line_dedup, mixing, near_duplicates, tokens
-from strata.llm.text import prepare, word_count
+from strata.llm.text import packed, prepare, unpacked, word_count
 from strata.plans.common import load
 from strata.session import scratch_dir
 
@@ -27,10 +27,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Deletes passages that occurred earlier, and documents of which no word
     is left, since all their text stands elsewhere."""
     prepare(spark)
-    cleaned = line_dedup.without_repeated_lines(docs)
+    cleaned = line_dedup.without_repeated_lines(packed(docs, "doc_id", "text"))
     left = (F.col("removed_lines") == 0) | (word_count(F.col("text")) > 0)
-    changed = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.filter(left).withColumn("n_chars", changed).select(*docs.columns)
+    given = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in docs.columns:
+        given["n_chars"] = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("others.n_chars"))
+    return unpacked(cleaned.filter(left), docs.columns, given)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
