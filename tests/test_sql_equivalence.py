@@ -1,13 +1,14 @@
 """Each job against DuckDB SQL stating what it returns, on the given
 tables and on the odd copy (nulls, repeated rows, repeated keys)."""
 
+import ast
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from strata.plans import faults, history, refinement, reports, training
+from strata.plans import configs, faults, history, refinement, reports, training
 from strata.plans.common import load
 
 CASES = [
@@ -73,8 +74,9 @@ RANKED = ["trans_num", "event_ts", "amt", "merchant", "category", "is_fraud"]
         (refinement.silver_refine_newer_by, refinement.SILVER_REFINE_NEWER_BY_RANKED_SQL),
         (refinement.silver_refine_bucketed, refinement.SILVER_REFINE_INCREMENT_RANKED_SQL),
         (refinement.silver_merge_touched_buckets, refinement.SILVER_REFINE_NEWER_BY_RANKED_SQL),
+        (refinement.upsert_scd1, refinement.UPSERT_SCD1_RANKED_SQL),
     ],
-    ids=["increment", "newer_by", "bucketed", "touched_buckets"],
+    ids=["increment", "newer_by", "bucketed", "touched_buckets", "upsert"],
 )
 def test_refinement_matches_sql_on_ranking_columns(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
@@ -101,3 +103,20 @@ def test_all_active_specs_match_sql(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     config = load(spark, folder, "refine_config").withColumn("is_active", F.col("pipeline_id").isin(1, 3).cast("int"))
     assert_same(refinement.refine_active_specs(spark, folder, config), duck(folder), refinement.REFINE_ACTIVE_SPECS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_from_bronze_to_gold_matches_sql(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    df = refinement.bronze_to_gold_refresh(spark, folder).drop("gold_ingestion_ts")
+    assert_same(df, duck(folder), refinement.BRONZE_TO_GOLD_REFRESH_SQL)
+
+
+def test_metric_specs_read_as_their_literals(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    expected = [
+        (r.pipeline_id, r.target_table_name, ast.literal_eval(r.group_by_columns), i, name, text, r.is_active)
+        for r in load(spark, folder, "metric_config").collect()
+        for i, (name, text) in enumerate(ast.literal_eval(r.metrics).items(), 1)
+    ]
+    assert sorted(map(tuple, configs.metric_spec_parse(spark, folder).collect())) == sorted(expected)
