@@ -160,10 +160,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
     return _labelled(signed, _linked_classes(shared, _stored(sets, folder, "sets"), percent))
 
 
-def _pairs(placed: DataFrame, heads: DataFrame, percent: int, counted: bool = True) -> DataFrame:
+def _pairs(placed: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of a head and a class outside its component that
-    have enough common keys (one, unless ``counted``), and sizes that allow
-    for the similarity."""
+    have enough common keys, and sizes that allow for the similarity."""
     heads = heads.select("key", F.col("code").alias("head"), F.col("n").alias("head_n"), F.col("root").alias("head_root"))
     smaller = F.least("n", "head_n")
     return (
@@ -171,7 +170,26 @@ def _pairs(placed: DataFrame, heads: DataFrame, percent: int, counted: bool = Tr
         .filter((F.col("root") != F.col("head_root")) & (smaller * 100 >= F.greatest("n", "head_n") * percent))
         .groupBy(F.least("head", "code").alias("a"), F.greatest("head", "code").alias("b"))
         .agg(F.countDistinct("key").alias("keys"), F.min(smaller).alias("n"))
-        .filter(enough_keys(F.col("keys"), F.col("n")) | F.lit(not counted))
+        .filter(enough_keys(F.col("keys"), F.col("n")))
+    )
+
+
+def _prefix_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of classes in different components that can be
+    similar by the place of a common n-gram.
+
+    If a common n-gram is the first one, all that both sets share comes from it
+    on. So the shorter rest bounds what they share, and the row of the first
+    common n-gram of a similar pair always passes. Sets with many n-grams of
+    their own, which come first, meet nobody."""
+    other = placed.select("key", *[F.col(name).alias(f"other_{name}") for name in ("code", "n", "root", "before")])
+    shared = F.least(F.col("n") - F.col("before"), F.col("other_n") - F.col("other_before"))
+    able = shared * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    return (
+        placed.join(other, "key")
+        .filter((F.col("code") < F.col("other_code")) & (F.col("root") != F.col("other_root")) & able)
+        .select(F.col("code").alias("a"), F.col("other_code").alias("b"))
+        .distinct()
     )
 
 
@@ -190,13 +208,14 @@ def _linked_classes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFra
     links = _similar(tried, sets, percent).checkpoint()
     roots = components(links)
     for everyone in (False, True):  # then components meet by one class each, and last what is still apart
-        placed = _apart(shared.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code")))
+        rooted = shared.join(roots.withColumnRenamed("node", "code"), "code", "left")
+        placed = _apart(rooted.select("key", "code", "n", F.coalesce("root", "code").alias("root")))
         if everyone:
             placed = _apart(_longer_keys(placed, sets, percent))
             able = placed.groupBy("code").agg(F.count("*").alias("keys"), F.first("n").alias("n")).filter(enough_keys(F.col("keys"), F.col("n")))
             placed = _apart(_rarest_ngrams(_only(placed, able, "code"), sets, percent))
-        heads = placed if everyone else _first_of_each_key(placed)
-        pairs = _pairs(placed, heads, percent, counted=not everyone).select("a", "b").join(tried, ["a", "b"], "left_anti").checkpoint()
+        met = _prefix_pairs(placed, percent) if everyone else _pairs(placed, _first_of_each_key(placed), percent)
+        pairs = met.select("a", "b").join(tried, ["a", "b"], "left_anti").checkpoint()
         if not pairs.isEmpty():
             tried = tried.unionByName(pairs)
             links = links.unionByName(_similar(pairs, sets, percent)).checkpoint()
@@ -206,7 +225,6 @@ def _linked_classes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 def _apart(placed: DataFrame) -> DataFrame:
     """The rows whose key occurs in several components."""
-    placed = placed.select("key", "code", "n", "root")
     several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
     return placed.join(several.select("key"), "key").checkpoint()
 
@@ -238,6 +256,7 @@ def _longer_keys(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _rarest_ngrams(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rarest n-grams of each class as keys, as many as a similar set may
     lack and one more, so that similar sets have one of them in common.
+    ``before`` counts the rarer ones of the class.
 
     Large groups of copies that resemble each other, but not enough, differ in
     n-grams that are rarer than the common ones, so they share no such key."""
@@ -247,7 +266,7 @@ def _rarest_ngrams(placed: DataFrame, sets: DataFrame, percent: int) -> DataFram
     rarest = Window.partitionBy("code").orderBy("count", "key")
     wanted = F.floor(F.col("n") * (100 - percent) / 100) + 1
     ranked = ngrams.join(counts, "key").withColumn("rank", F.dense_rank().over(rarest))  # repeated rows share a rank
-    return ranked.filter((F.col("rank") <= wanted) & (F.col("count") > 1)).select("key", "code", "n", "root").distinct()
+    return ranked.filter((F.col("rank") <= wanted) & (F.col("count") > 1)).select("key", "code", "n", "root", (F.col("rank") - 1).alias("before")).distinct()
 
 
 def _labelled(signed: DataFrame, roots: DataFrame) -> DataFrame:

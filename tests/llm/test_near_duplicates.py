@@ -62,7 +62,7 @@ def test_repeated_rows_leave_as_many_rare_ngrams(spark):
     sets = spark.createDataFrame([(1, list(range(100))), (2, list(range(5, 105)))], "code long, grams array<long>")
     placed = spark.createDataFrame([(9, 1, 100, 1), (9, 2, 100, 2)], "key long, code long, n long, root long")
     once = set(map(tuple, _rarest_ngrams(placed, sets, 90).collect()))
-    assert len(once) == 12 and {key for key, code, _, _ in once if code == 1} == {key for key, code, _, _ in once if code == 2}
+    assert len(once) == 12 and {key for key, code, *_ in once if code == 1} == {key for key, code, *_ in once if code == 2}
     # N-grams that only the repeated rows of one text have may come on top; they meet nothing.
     assert once <= set(map(tuple, _rarest_ngrams(placed, sets.union(sets), 90).collect()))
 
