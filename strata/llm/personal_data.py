@@ -5,20 +5,24 @@ over the shapes of words finds further ones that are written differently. It is
 trained on a small labelled table and decoded by Viterbi's algorithm for a batch
 of word stretches at once.
 
-The field looks at stretches of words around those with a digit or an @; words
-elsewhere have no shape that any of these kinds can take.
+The field looks at stretches of words around those with a digit, an @ or a
+dot inside or spelt out; words elsewhere cannot belong to any of these kinds.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -79,45 +83,81 @@ def well_formed(text: str) -> list[Span]:
 
 # --- the conditional random field -------------------------------------------
 
-REACH = 2  # words on either side of one with a digit or an @
-LONGEST = 64  # words of a stretch; longer ones are cut
-FEATURES = 4096
+REACH = 3  # words on either side of a telling one
+PIECE = 64  # words decoded together; longer runs come in overlapping pieces
+MARGIN = 16  # words at a piece's cut ends that the next piece decides
+LONGEST_SPAN = 200  # characters beyond which a part takes in no other one
+GROUP = 512  # pieces decoded at once, which bounds the memory
+FEATURES = 1 << 14
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_TELLING = re.compile("[0-9@]")
+_TELLING = re.compile(r"[0-9@]|(?<![A-Za-z])(?:dot|DOT|Dot)(?![A-Za-z])|[\[(](?:at|AT)[\])]|[A-Za-z]\.[A-Za-z]")
+_EDGES = ".,;:!?\"'"
+
+#: A word's number in its text, its start and its end.
+Word = tuple[int, int, int]
 
 
 def shape(word: str) -> str:
-    """The word with letters as a or A and digits as 9, runs of letters as one
-    and runs of digits as their length."""
-    plain = re.sub("[^\\W\\d_]+", lambda m: "A" if m.group().isupper() else "a", word[:64])
+    """The word with runs of letters as a or A and runs of digits as their length."""
+    plain = re.sub("[^\\W\\d_]+", lambda m: "A" if m.group().isupper() else "a", word)
     return re.sub("[0-9]+", lambda m: f"9{min(len(m.group()), 20)}", plain)
 
 
-def stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of words (start, end) that the field is to tag."""
-    if not _TELLING.search(text):
-        return []
-    words = [m.span() for m in _WORD.finditer(text)]
-    telling = [i for i, (start, end) in enumerate(words) if _TELLING.search(text, start, end)]
-    out: list[list[tuple[int, int]]] = []
-    done = 0
-    for i in telling:
-        first = max(done, i - REACH)
-        if not out or first > done or len(out[-1]) >= LONGEST:
-            out.append([])
-        last = min(len(words), i + REACH + 1)
-        out[-1].extend(words[first:last])
-        done = max(done, last)
-    return [part[i : i + LONGEST] for part in out for i in range(0, len(part), LONGEST)]
-
-
-def _features(text: str, words: Sequence[tuple[int, int]]) -> np.ndarray:
-    """Feature numbers of each word: its shape, its neighbours', and pairs."""
-    shapes = ["<", *(shape(text[s:e]) for s, e in words), ">"]
+def build(word: str) -> str:
+    """What the word is made of: its marks, whether it has letters, and how
+    many numbers and digits."""
+    numbers = re.findall("[0-9]+", word)
+    marks = re.sub(r"\w", "", word.strip(_EDGES))
+    return f"{''.join(sorted(set(marks)))} {len(marks) > 1} {re.search('[A-Za-z]', word) is not None} {min(len(numbers), 5)} {min(sum(map(len, numbers)), 20)}"
+
+
+def _near(text: str) -> Iterator[Word]:
+    """The words that lie within ``REACH`` words of a telling one."""
+    waiting: deque[Word] = deque(maxlen=REACH)
+    left = 0
+    for number, found in enumerate(_WORD.finditer(text)):
+        word = (number, *found.span())
+        if _TELLING.search(found.group()):
+            yield from waiting
+            waiting.clear()
+            left = REACH
+            yield word
+        elif left:
+            left -= 1
+            yield word
+        else:
+            waiting.append(word)
+
+
+def stretches(text: str) -> Iterator[list[Word]]:
+    """Runs of words that the field is to tag. A piece of a long run begins
+    with the last 2 * ``MARGIN`` words of the piece before it."""
+    piece: list[Word] = []
+    for word in _near(text) if _TELLING.search(text) else ():
+        if piece and word[0] != piece[-1][0] + 1:
+            yield piece
+            piece = []
+        elif len(piece) == PIECE:
+            yield piece
+            piece = piece[-2 * MARGIN :]
+        piece.append(word)
+    if piece:
+        yield piece
+
+
+def _features(text: str, words: Sequence[Word]) -> np.ndarray:
+    """Feature numbers of each word: its make-up, shapes and spellings (digits
+    as 9) of it and its neighbours, and pairs of shapes."""
+    shapes = ["<", *(shape(text[s:e]) for _, s, e in words), ">"]
+    spelt = ["<", "<", *(re.sub("[0-9]+", "9", text[s:e].lower().strip(_EDGES)) for _, s, e in words), ">", ">"]
     rows = []
-    for before, here, after in zip(shapes, shapes[1:], shapes[2:]):
+    for i in range(1, len(words) + 1):
+        before, here, after = shapes[i - 1 : i + 2]
         named = ("h" + here, "b" + before, "n" + after, "p" + before + " " + here, "s" + here + " " + after)
-        rows.append([zlib.crc32(name.encode()) % FEATURES for name in named])
+        made = build(text[words[i - 1][1] : words[i - 1][2]])
+        named += tuple(f"{k}w{word}" for k, word in enumerate(spelt[i - 1 : i + 4]))
+        named += ("m" + made, "k" + made.rsplit(" ", 1)[0], "l" + made.rsplit(" ", 2)[0])
+        rows.append([zlib.crc32(name.encode("utf-8", "replace")) % FEATURES for name in named])
     return np.array(rows, dtype=np.int64)
 
 
@@ -162,7 +202,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def train_field(labelled: Sequence[tuple[str, Sequence[Span]]], rounds: int = 80, rate: float = 0.1, decay: float = 1e-4) -> ChainField:
+def train_field(labelled: Sequence[tuple[str, Sequence[Span]]], rounds: int = 250, rate: float = 0.2, decay: float = 1e-5) -> ChainField:
     """Fits the field to texts with known spans by gradient steps on the log
     likelihood. Without any stretch to learn from it never tags anything."""
     rows, answers = [], []
@@ -170,7 +210,7 @@ def train_field(labelled: Sequence[tuple[str, Sequence[Span]]], rounds: int = 80
         for words in stretches(text):
             tags = np.zeros(len(words), dtype=np.int64)
             for kind, start, end in spans:
-                inside = [i for i, (s, e) in enumerate(words) if s < end and e > start]
+                inside = [i for i, (_, s, e) in enumerate(words) if s < end and e > start]
                 tags[inside] = 2 + 2 * KINDS.index(kind)
                 tags[inside[:1]] = 1 + 2 * KINDS.index(kind)
             rows.append(_features(text, words))
@@ -215,54 +255,85 @@ def train_field(labelled: Sequence[tuple[str, Sequence[Span]]], rounds: int = 80
     return ChainField(emit, follow)
 
 
+def _plausible(kind: str, part: str) -> bool:
+    """Whether a span that the field found can be of its kind."""
+    numbers = re.findall("[0-9]+", part)
+    digits = "".join(numbers)
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and luhn(digits)
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    if kind == "ip":
+        return part.count(":") >= 2 or (len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers))
+    return re.search(r"@|\bat\b", part, re.IGNORECASE) is not None and re.search(r"\.|\bdot\b", part, re.IGNORECASE) is not None
+
+
+def _joined(text: str, tagged: dict[int, tuple[int, int, int]]) -> Iterator[Span]:
+    """Spans of neighbouring tagged words, without punctuation at their ends.
+    A part that cannot stand alone takes in the next one of its kind."""
+    numbers = sorted(tagged)
+    i = 0
+    while i < len(numbers):
+        tag, start, end = tagged[numbers[i]]
+        kind = (tag - 1) // 2
+        i += 1
+        while i < len(numbers) and numbers[i] == numbers[i - 1] + 1 and (tagged[numbers[i]][0] - 1) // 2 == kind:
+            if tagged[numbers[i]][0] % 2 and (end - start > LONGEST_SPAN or _plausible(KINDS[kind], text[start:end])):
+                break
+            end = tagged[numbers[i]][2]
+            i += 1
+        part = text[start:end]
+        start += len(part) - len(part.lstrip(_EDGES))
+        end -= len(part) - len(part.rstrip(_EDGES))
+        if start < end and _plausible(KINDS[kind], text[start:end]):
+            yield KINDS[kind], start, end
+
+
 def further(field: ChainField, documents: Sequence[str], known: Sequence[Sequence[Span]]) -> list[list[Span]]:
     """Spans that the field finds beside the known ones, for each text."""
-    where = [(d, words) for d, text in enumerate(documents) for words in stretches(text)]
-    out: list[list[Span]] = [[] for _ in documents]
-    tagged = field.tags([_features(documents[d], words) for d, words in where])
-    for (d, words), tags in zip(where, tagged):
-        i = 0
-        while i < len(words):
-            kind, last = (tags[i] - 1) // 2, i
-            while tags[i] and last + 1 < len(words) and tags[last + 1] == 2 + 2 * kind:
-                last += 1
-            if tags[i]:
-                start, end = words[i][0], words[last][1]
-                part = documents[d][start:end]
-                start += len(part) - len(part.lstrip(".,;:!?\"'"))
-                end -= len(part) - len(part.rstrip(".,;:!?\"'"))
-                telling = _TELLING.search(documents[d], start, end)
-                if telling and all(end <= s or start >= e for _, s, e in known[d]):
-                    out[d].append((KINDS[kind], start, end))
-            i = last + 1
-    return out
+    tagged: list[dict[int, tuple[int, int, int]]] = [{} for _ in documents]
+    reached = [-1] * len(documents)
+    pieces = ((d, words) for d, text in enumerate(documents) for words in stretches(text))
+    while group := list(islice(pieces, GROUP)):
+        for (d, words), tags in zip(group, field.tags([_features(documents[d], words) for d, words in group])):
+            skipped = MARGIN if words[0][0] <= reached[d] else 0
+            reached[d] = words[-1][0]
+            for (number, start, end), tag in zip(words[skipped:], tags[skipped:].tolist()):
+                tagged[d].pop(number, None)
+                if tag:
+                    tagged[d][number] = (tag, start, end)
+    out = []
+    for text, words, certain in zip(documents, tagged, known):
+        taken = sorted((start, end) for _, start, end in certain)
+        starts = [start for start, _ in taken]
+        highest = list(accumulate((end for _, end in taken), max))
 
+        def free(span: Span) -> bool:
+            before = bisect_left(starts, span[2])
+            return not before or highest[before - 1] <= span[1]
 
-def labelled_texts(documents: DataFrame, rows: int = 400, around: int = 120) -> list[tuple[str, list[Span]]]:
-    """A small labelled table cut from ``documents``: at most ``rows`` texts
-    that hold a digit or an @ (those with the smallest hash), each the part
-    around its first such character, labelled by the fixed patterns. Phone
-    numbers also occur without their plus sign, so that the field learns to
-    find those as well."""
-    place = F.regexp_instr("text", F.lit(r"[0-9]{2}|@"))
-    parts = (
-        documents.select("text", place.alias("at"))
-        .filter("at > 0")
-        .select(F.substring("text", F.greatest(F.col("at") - around, F.lit(1)), F.lit(2 * around)).alias("part"))
-        .orderBy(F.xxhash64("part"), "part")
-        .limit(rows)
-        .collect()
-    )
-    out = []
-    for (part,) in parts:
-        spans = well_formed(part)
-        out.append((part, spans))
-        for kind, start, end in spans:
-            if kind == "phone":
-                out.append((part[max(0, start - 30) : start] + part[start + 1 : end], [(kind, min(30, start), min(30, start) + end - start - 1)]))
+        out.append([span for span in _joined(text, words) if free(span)])
     return out
 
 
+def examples() -> list[tuple[str, list[Span]]]:
+    """The labelled table that comes with the library: invented sentences with
+    personal data in unusual spellings, and others with lookalikes."""
+    table = files("strata.llm").joinpath("personal_data_examples.txt").read_text("utf-8")
+    return [_labelled(line) for line in table.splitlines()]
+
+
+def _labelled(line: str) -> tuple[str, list[Span]]:
+    """Text and spans of a line that marks them as ``{kind text}``."""
+    text, spans = "", []
+    for plain, kind, part in re.findall(r"([^{]*)(?:\{(\w+) ([^}]*)\})?", line):
+        text += plain
+        if kind:
+            spans.append((kind, len(text), len(text) + len(part)))
+        text += part
+    return text, spans
+
+
 def personal_data(text: Column, field: ChainField) -> Column:
     """Array of spans in each text: ``kind``, ``start``, ``end`` (code points,
     end exclusive) and ``certain`` (found by a fixed pattern), ordered as in

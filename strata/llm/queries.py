@@ -55,7 +55,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     digest of their places, and all spans as kind:start:end."""
     prepare(spark)
     documents = load(spark, folder, "documents")
-    field = personal_data.train_field(personal_data.labelled_texts(documents))
+    field = personal_data.train_field(personal_data.examples())
     found = documents.select("doc_id", personal_data.personal_data(F.col("text"), field).alias("found"))
 
     def listed(spans):

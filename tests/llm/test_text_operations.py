@@ -141,6 +141,26 @@ def test_personal_data(spark):
     assert personal_data.further(field, ["ask (988) 555-2485 now"], [[]])[0] in ([], [("phone", 4, 18)])
 
 
+def test_unusual_spellings_on_sentences_kept_apart():
+    table = personal_data.examples()
+    right = found = wanted = 0
+    for fold in range(4):
+        field = personal_data.train_field([row for i, row in enumerate(table) if i % 4 != fold])
+        apart = table[fold::4]
+        for (_, spans), more in zip(apart, personal_data.further(field, [text for text, _ in apart], [[]] * len(apart))):
+            right, found, wanted = right + len(set(spans) & set(more)), found + len(more), wanted + len(spans)
+    assert right >= 0.9 * found and right >= 0.9 * wanted
+
+
+def test_long_runs_of_numbers_keep_spans_whole():
+    # Invented numbers; the long run is decoded in pieces.
+    field = personal_data.train_field(personal_data.examples())
+    text = " ".join(f"{'17 ' * (i % 7)}of the rows call (988) 555-{i:04} after" for i in range(300))
+    (more,) = personal_data.further(field, [text], [[]])
+    assert [text[s:e] for kind, s, e in more if kind == "phone"] == [f"(988) 555-{i:04}" for i in range(300)]
+    assert personal_data.further(field, ["", "7" * 100_000], [[], []]) == [[], []]
+
+
 def test_license_notices(spark):
     long = licenses.NOTICES["GPL-header"].replace("free software:", "free, open software,").replace("redistribute", "re-\ndistribute")
     text = f"é {long}. End. released under the mit license"
