@@ -1,227 +1,57 @@
 """Continuously maintained fraud metrics over deduplicated valid bronze rows.
 
 A key's winning row can change as copies arrive, moving the key from one
-(merchant, category) group to another. ``applyInPandasWithState`` keeps the
-current winner of every key in Spark's state store and emits a retraction
-of the old winner and an addition of the new one whenever it changes. Each
-micro-batch folds these deltas into per-group accumulators (exact counts,
-sums of finite amounts, and counts of NULL, NaN and infinite amounts so
-NaN and infinities behave as in a batch ``sum``). The accumulator table is
-versioned by batch id: a replayed micro-batch rebuilds its version from the
-previous one, so the result is exactly-once.
+(merchant, category) group to another. A keyed streaming aggregate keeps the
+current winner of every key in Spark's state store: the smallest row in the
+winner order. Each micro-batch groups all current winners anew and writes the
+result as its own version, so nothing has to be taken back from a group, sums
+never drift, and a replayed micro-batch rewrites the same version.
+
+A micro-batch passes once over the stored winners (six narrow columns per key),
+whatever the number of rows behind them. Streams of many small micro-batches
+over a large state should therefore be given more files per micro-batch.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from strata.operators.metrics import fraud_metrics
 from strata.operators.quality import require_not_null
 from strata.schema import REQUIRED_COLUMNS
-from strata.session import ship_library
 from strata.streaming.sinks import latest_version, write_batch
 
-WINNER_STATE = "event_us long, amt double, amt_null boolean, merchant string, category string, is_fraud int"
-_PARTS = ("n", "nan", "pinf", "ninf")
-DELTA_SCHEMA = (
-    "merchant string, category string, d_rows long, d_fraud long, d_fraud_n long, "
-    + ", ".join(f"d_amt_{p} long" for p in _PARTS)
-    + ", d_amt double, "
-    + ", ".join(f"d_famt_{p} long" for p in _PARTS)
-    + ", d_famt double"
-)
-#: Magnitudes summed apart: from, below, type. Only amounts past any real one
-#: are summed as doubles.
-_TIERS = {
-    "tiny": (0.0, 1e-9, "double"),
-    "small": (1e-9, 1e9, "decimal(38,18)"),
-    "large": (1e9, 1e20, "decimal(38,7)"),
-    "huge": (1e20, math.inf, "double"),
-}
-_SUM_COLS = ["d_rows", "d_fraud", "d_fraud_n"] + [
-    f"{amount}_{part}" for amount in ("d_amt", "d_famt") for part in (*_PARTS, *_TIERS)
-]
-
-
-def _rank(row) -> tuple:
-    """Sort key of the winner order: newest event, smallest amount (NaN
-    after numbers, NULL last), then merchant, category, is_fraud."""
-    ts, amt, amt_null, merchant, category, is_fraud = row
-    t = (1, 0) if ts is None else (0, -ts)
-    if amt_null:
-        a = (2, 0.0)
-    elif math.isnan(amt):
-        a = (1, 0.0)
-    else:
-        a = (0, amt)
-    f = (1, 0) if is_fraud is None else (0, is_fraud)
-    return (t, a, merchant, category, f)
-
-
-def _amount_parts(value, is_null: bool, sign: int) -> dict:
-    out = {p: 0 for p in _PARTS}
-    total = 0.0
-    if not is_null:
-        out["n"] = sign
-        if math.isnan(value):
-            out["nan"] = sign
-        elif value == math.inf:
-            out["pinf"] = sign
-        elif value == -math.inf:
-            out["ninf"] = sign
-        else:
-            total = sign * value
-    return out, total
-
-
-def _contribution(row, sign: int) -> dict:
-    ts, amt, amt_null, merchant, category, is_fraud = row
-    amt_parts, amt_sum = _amount_parts(amt, amt_null, sign)
-    if is_fraud == 1:
-        famt_parts, famt_sum = _amount_parts(amt, amt_null, sign)
-    else:
-        famt_parts, famt_sum = _amount_parts(0.0, False, sign)
-    d = {
-        "merchant": merchant,
-        "category": category,
-        "d_rows": sign,
-        "d_fraud": 0 if is_fraud is None else sign * int(is_fraud),
-        "d_fraud_n": 0 if is_fraud is None else sign,
-        "d_amt": amt_sum,
-        "d_famt": famt_sum,
-    }
-    d.update({f"d_amt_{k}": v for k, v in amt_parts.items()})
-    d.update({f"d_famt_{k}": v for k, v in famt_parts.items()})
-    return d
-
-
-_DELTA_COLUMNS = [f.split(" ")[0] for f in DELTA_SCHEMA.split(", ")]
-
-
-def _best_row(pdf: pd.DataFrame) -> tuple:
-    """The winning row of one key's new rows (a handful of rows: plain
-    Python over column lists is cheaper than pandas operations)."""
-    ts = pdf["event_ts"].tolist()
-    amt = pdf["amt"].tolist()
-    amt_null = pdf["amt_null"].tolist()
-    merchant = pdf["merchant"].tolist()
-    category = pdf["category"].tolist()
-    fraud = pdf["is_fraud"].tolist()
-    best, best_rank = None, None
-    for i in range(len(ts)):
-        t = ts[i]
-        micros = None if t is None or t is pd.NaT or (isinstance(t, float) and math.isnan(t)) else t.value // 1000
-        f = fraud[i]
-        f = None if f is None or (isinstance(f, float) and math.isnan(f)) else int(f)
-        row = (micros, float(amt[i]), bool(amt_null[i]), merchant[i], category[i], f)
-        rank = _rank(row)
-        if best is None or rank < best_rank:
-            best, best_rank = row, rank
-    return best
-
 
-def _update_winner(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in pdfs:
-        if len(pdf):
-            cand = _best_row(pdf)
-            if best is None or _rank(cand) < _rank(best):
-                best = cand
-    if best is None:
-        return
-    old = None
-    if state.exists:
-        old = tuple(state.get)
-        if not _rank(best) < _rank(old):
-            return
-    state.update(best)
-    deltas = [_contribution(best, 1)]
-    if old is not None:
-        deltas.append(_contribution(old, -1))
-    yield pd.DataFrame({c: [d[c] for d in deltas] for c in _DELTA_COLUMNS})
+def current_winners(stream: DataFrame, key: str = "trans_num") -> DataFrame:
+    """The winning row of each key so far: newest event, then smallest amount,
+    merchant, category and label. A flag before each column that may be NULL
+    puts NULL last, where structs would put it first."""
+    valid = require_not_null(stream, [*REQUIRED_COLUMNS, key])
+    ranked = F.struct(
+        F.col("event_ts").isNull().alias("no_event"), (-F.unix_micros("event_ts")).alias("event"),
+        F.col("amt").isNull().alias("no_amt"), "amt", "merchant", "category",
+        F.col("is_fraud").isNull().alias("no_is_fraud"), "is_fraud",
+    )
+    return valid.groupBy(key).agg(F.min(ranked).alias("winner"))
 
 
-def winner_deltas(stream: DataFrame, key: str = "trans_num") -> DataFrame:
-    """Retractions and additions of per-group contributions as winners change."""
-    valid = require_not_null(stream, REQUIRED_COLUMNS).select(
-        key, "event_ts", "amt", F.col("amt").isNull().alias("amt_null"), "merchant", "category", "is_fraud"
-    )
-    return valid.groupBy(key).applyInPandasWithState(
-        _update_winner, DELTA_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def start_fraud_metrics(stream: DataFrame, results: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream; each micro-batch rewrites the result table."""
 
+    def commit(winners: DataFrame, batch_id: int) -> None:
+        write_batch(fraud_metrics(winners.select("winner.*")), results, batch_id)
 
-def exact_amounts(name: str) -> dict[str, Column]:
-    """Column ``name`` split by magnitude, each part in a type whose sums lose
-    nothing, so that taking back an amount leaves what was there before it."""
-    size = F.abs(name)
-    return {
-        f"{name}_{tier}": F.when((size >= low) & (size < high), F.col(name)).otherwise(F.lit(0.0)).cast(kind)
-        for tier, (low, high, kind) in _TIERS.items()
-    }
-
-
-def fold(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """New accumulators: previous plus this batch's summed deltas."""
-    keys = ["merchant", "category"]
-    deltas = deltas.withColumns(exact_amounts("d_amt") | exact_amounts("d_famt"))
-    summed = deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUM_COLS])
-    if previous is None:
-        return summed
-    both = previous.unionByName(summed)
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUM_COLS])
-
-
-def _amount(prefix: str):
-    n, nan, pinf, ninf = (F.col(f"{prefix}_{p}") for p in _PARTS)
-    total = sum(F.col(f"{prefix}_{tier}").cast("double") for tier in reversed(_TIERS))
-    return (
-        F.when(n <= 0, F.lit(None).cast("double"))
-        .when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
-        .when(pinf > 0, F.lit(float("inf")))
-        .when(ninf > 0, F.lit(float("-inf")))
-        .otherwise(total)
-    )
-
-
-def metrics_from(acc: DataFrame) -> DataFrame:
-    """Fraud metrics from accumulators; emptied groups disappear."""
-    return acc.filter(F.col("d_rows") > 0).select(
-        "merchant",
-        "category",
-        F.col("d_rows").alias("total_txn_count"),
-        F.when(F.col("d_fraud_n") > 0, F.col("d_fraud")).alias("fraud_txn_count"),
-        _amount("d_amt").alias("total_amount"),
-        _amount("d_famt").alias("fraud_amount"),
-    )
-
-
-def start_fraud_metrics(
-    stream: DataFrame, accumulators: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start the stream; each micro-batch rewrites the accumulator table."""
-    ship_library(stream.sparkSession)
-
-    def commit(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        previous = latest_version(spark, accumulators, before=batch_id)
-        write_batch(fold(previous, deltas), accumulators, batch_id)
-
-    writer = stream.transform(winner_deltas).writeStream.outputMode("append").foreachBatch(commit)
+    writer = current_winners(stream).writeStream.outputMode("complete").foreachBatch(commit)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_metrics(spark: SparkSession, accumulators: str) -> DataFrame:
-    acc = latest_version(spark, accumulators)
-    if acc is None:
+def current_metrics(spark: SparkSession, results: str) -> DataFrame:
+    """The metrics as of the last micro-batch."""
+    found = latest_version(spark, results)
+    if found is None:
         raise ValueError("the stream has not committed a batch yet")
-    return metrics_from(acc)
-
+    return found
