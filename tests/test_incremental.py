@@ -220,3 +220,34 @@ def test_replayed_run_quarantines_no_row_twice(spark, workdir):
     kept = lake.read(rejected).orderBy("trans_num").select("trans_num", "missing").collect()
     assert [tuple(r) for r in kept] == [("b", "merchant"), ("b", "merchant"), ("c", "merchant")]
     assert {r.trans_num for r in lake.read(SILVER).collect()} == {"a", "d"}
+
+
+def test_catch_up_logs_small_batches_and_ends_with_a_plain_table(spark, lake, monkeypatch):
+    from strata.plans.silver import catch_up
+
+    lake.replace(BRONZE, batch(spark, 1, [(f"k{i}", 5, float(i)) for i in range(40)]))
+    for day in range(2, 8):
+        lake.append(BRONZE, batch(spark, day, [("k0", 3, 100.0 + day), (f"new{day}", 3, 1.0), ("bad", 3, 1.0, None)]))
+    replace, whole, seen = lake.replace, [], []
+
+    def counting(name, df):
+        if name == STATE:
+            seen.append(lake.read(SILVER).filter("trans_num = 'k0'").first()["amt"])
+        whole.extend([name] * (name == SILVER))
+        return replace(name, df)
+
+    monkeypatch.setattr(lake, "replace", counting)
+    catch_up(spark, lake, SPEC, STATE)
+    assert seen == [0.0, *[100.0 + day for day in range(2, 8)]]  # every batch shows at once
+    assert len(whole) == 2  # for the first batch and at the end
+    assert silver_amounts(lake) == {**{f"k{i}": float(i) for i in range(1, 40)}, "k0": 107.0, **{f"new{d}": 1.0 for d in range(2, 8)}}
+    assert "strata.log" not in lake.properties(SILVER)
+
+
+def test_a_table_with_a_change_log_takes_appends_and_columns(spark, lake):
+    lake.replace("a.t", spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "k long, v string"))
+    for change, value in ((7, "new"), (8, "newer")):
+        lake.log_upsert("a.t", spark.createDataFrame([(1, value)], "k long, v string"), ["k"], change)
+    assert sorted(map(tuple, lake.read("a.t").collect()), key=str) == [(1, "newer"), (None, "z")]
+    lake.append("a.t", spark.createDataFrame([(1, "again", 5)], "k long, v string, w int"))
+    assert sorted(map(tuple, lake.read("a.t").collect()), key=str) == [(1, "again", 5), (1, "newer", None), (None, "z", None)]
