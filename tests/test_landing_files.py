@@ -2,13 +2,14 @@
 that land while a load is running. The files are made up for the tests."""
 
 import os
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans.bronze import IngestSpec, ingest
-from strata.sources.landing import inferred_types
+from strata.sources.landing import fitting_types, inferred_types
 from strata.sources.tables import Lake
 from strata.streaming.bronze import read_bronze_sink, start_bronze_ingest
 
@@ -99,6 +100,15 @@ def test_first_type_that_holds_all_values(spark, backwards):
     assert types == {name: name if name in ("int", "bigint", "double", "date", "timestamp") else "string" for name in VALUES}
 
 
+def test_type_search_is_short_enough_for_machine_code(spark, capsys):
+    values = spark.range(100).select(F.col("id").cast("string").alias("value"))
+    found = values.agg(F.bit_and(fitting_types(F.col("value"))))
+    assert found.collect()[0][0] == 0b111
+    found.explain("codegen")  # complete only once it has run
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # Java interprets longer methods for good
+
+
 def test_types_follow_later_files_without_losing_values(spark, lake, workdir):
     land(workdir, first='Unnamed: 0,n,t,k\n1,5,2025-01-01 00:00:00,7\n')
     ingest(spark, lake, SPEC, f"{workdir}/in", skip_known=True)
