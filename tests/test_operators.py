@@ -291,3 +291,11 @@ def test_register_config_round_trips_gold_specs(spark, workdir):
     out = register_config(spark, lake, "gold", [spec], "lake.config.gold", mode="overwrite").first()
     groups, metrics = parse_spec_text(out["group_by_columns"], out["metrics"])
     assert groups == ["merchant", "category"] and metrics == list(spec["metrics"].items())
+
+
+def test_newer_rows_merge_in_one_shuffle(spark, capsys):
+    rows = spark.range(10).selectExpr(
+        "cast(id as string) AS trans_num", "timestamp_seconds(id) AS event_ts", "1.0D AS amt", "'m' AS merchant", "'c' AS category", "0 AS is_fraud"
+    )
+    upsert_newer(rows, rows, ["trans_num"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
