@@ -13,7 +13,7 @@ from strata.operators import features as feat
 from strata.operators import mlp
 from strata.operators.dedup import latest_per_key
 from strata.operators.faults import corrupt, inject_skew, with_rid
-from strata.operators.merge import insert_if_absent, upsert, upsert_newer
+from strata.operators.merge import insert_if_absent, split_by_keys, upsert, upsert_newer
 from strata.operators.metrics import aggregate_metrics, fraud_metrics
 from strata.operators.quality import quarantine, require_not_null
 from strata.operators.sampling import sample_n
@@ -299,3 +299,15 @@ def test_newer_rows_merge_in_one_shuffle(spark, capsys):
     )
     upsert_newer(rows, rows, ["trans_num"]).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_stored_rows_without_a_batch_key_are_told_apart_without_a_shuffle(spark):
+    stored = spark.range(20_000).select(F.when(F.col("id") % 100 != 0, F.col("id")).alias("k"), F.col("id").alias("v"))
+    batch = spark.createDataFrame([(k,) for k in range(1, 3000, 7)], "k long")
+    met, apart = split_by_keys(stored, batch, ["k"])
+    assert met.unionByName(apart).select("v").distinct().count() == 20_000 == met.count() + apart.count()
+    assert apart.join(batch, "k").count() == 0 and apart.filter("k IS NULL").count() == 200
+    assert met.count() < 5_000
+    # The only exchanges are those of the batch's few bits.
+    plan = apart._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan and "strategy=broadcast" in plan
