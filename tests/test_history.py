@@ -5,8 +5,10 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.history import TRACKED, versions
+from strata.operators.merge import upsert_newer
 from strata.operators.ranking import ranking_quality
 from strata.plans.history import keep_history
 from strata.plans.silver import RefineSpec
@@ -103,6 +105,25 @@ def test_buckets_change_together_and_others_keep_their_files(spark, lake):
     assert lake.merge_buckets("a.t", batch.limit(0), lambda stored, new: stored) == 0
 
 
+def test_a_guarded_merge_puts_rows_into_their_buckets_in_one_shuffle(spark, lake, capsys):
+    row = "id AS k, timestamp_seconds(id) AS event_ts, {} AS amt, 'm' AS merchant, 'c' AS category, 0 AS is_fraud"
+    stored = spark.range(300).selectExpr(*row.format("2.0D").split(", ")).withColumn("k", F.when(F.col("k") >= 5, F.col("k")))
+    lake.create_bucketed("a.t", stored, ["k"], 4)
+    batch = spark.range(290, 310).selectExpr(*row.format("1.0D").split(", "))
+
+    def merge(kept, new):
+        merged = upsert_newer(kept, new, ["k"], dealt_by=lake.dealing("a.t"))
+        merged.explain()
+        return merged
+
+    lake.merge_buckets("a.t", batch, merge)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 == plan.count("REPARTITION_BY_COL")
+    found = lake.read("a.t")
+    assert found.count() == 310 and found.filter("k IS NULL").count() == 5 and found.filter("amt = 1").count() == 20
+    assert found.filter(F.col(Lake.BUCKET) != Lake.bucket_of(["k"], 4)).isEmpty() and Lake.PIECE not in found.columns
+
+
 def test_replacing_a_layout_never_leaves_the_name_without_a_table(spark, lake, monkeypatch):
     lake.replace("a.t", spark.createDataFrame([(1, "x")], "k long, v string"))
     monkeypatch.setattr(lake, "_switch", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
