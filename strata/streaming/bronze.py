@@ -15,18 +15,19 @@ from pyspark.sql.types import StructType
 from strata.session import ship_library
 from strata.sources.files import with_precise_times
 from strata.sources.landing import read_files, stored_list, with_lineage
-from strata.streaming.sinks import read_batches, write_batch
+from strata.streaming.sinks import batch_limit, read_batches, write_batch
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 256) -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The new files of a landing folder as a stream: path and modification
-    time. Their contents are not read here."""
+    time. Their contents are not read here. Micro-batches are cut by size, or by
+    a number of files if one is given."""
     return (
         spark.readStream.format("binaryFile")
         .schema(_FILE)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .options(**batch_limit(max_files_per_trigger, 1 << 30))
         .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "true")
         .load(folder)
@@ -42,7 +43,7 @@ def start_bronze_ingest(
     sink: str,
     checkpoint: str,
     fmt: str = "csv",
-    max_files_per_trigger: int = 256,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
